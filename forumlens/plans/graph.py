@@ -266,3 +266,50 @@ SELECT component, rank, word, count FROM (
          word, count FROM counts
 ) r WHERE rank <= 20
 """
+
+
+def community_graph_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The community job: builds the author graph from complete posts, writes
+    the vertex, edge and keyword tables, logs the graph, component and
+    triangle summaries, and returns per author its id, component, triangle
+    count and degree."""
+    from forumlens.operators.keywords import term_frequencies, top_keywords
+    from forumlens.session import work_dir
+
+    out = out or work_dir(spark, "community_report")
+    posts = table(spark, tables_dir, "forum_posts")
+    g = AuthorGraph(posts)
+    g.vertices.write.mode("overwrite").parquet(out + "/vertices")
+    g.edges.write.mode("overwrite").parquet(out + "/edges")
+    vertices = spark.read.parquet(out + "/vertices")
+    edges = spark.read.parquet(out + "/edges")
+    g.vertices, g._edges = vertices, edges
+    stop = stop_list(spark, tables_dir)
+    top_keywords(term_frequencies(posts.select("topic", "author", "content"), stop)).write.mode("overwrite").parquet(
+        out + "/keywords"
+    )
+    comps = g.components().checkpoint(eager=True)
+    tri = g.triangles().checkpoint(eager=True)
+    for title, summary in (
+        ("graph", _graph_summary(g)), ("components", _component_summary(comps)), ("triangles", _triangle_average(tri)),
+    ):
+        row = summary.first()
+        log.warning("%s summary: %s", title, row.asDict() if row else {})
+        print(f"{title} summary: {row.asDict() if row else {}}")
+    deg = graph.degrees(graph.simple_edges(edges))
+    return (
+        comps.join(tri.select("id", "num_of_triangles"), "id")
+        .join(deg, "id", "left")
+        .select("author", "id", "component", "num_of_triangles", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"))
+    )
+
+
+COMMUNITY_GRAPH_REPORT_SQL = f"""
+WITH c AS ({AUTHOR_COMPONENTS_SQL}), t AS ({AUTHOR_TRIANGLES_SQL}),
+d AS (SELECT id, count(*) AS degree FROM (
+        SELECT src AS id FROM ({AUTHOR_GRAPH_EDGES_SQL}) e WHERE src <> dst
+        UNION ALL SELECT dst FROM ({AUTHOR_GRAPH_EDGES_SQL}) e WHERE src <> dst) x GROUP BY id)
+SELECT c.author, c.id, c.component, t.num_of_triangles, CAST(coalesce(d.degree, 0) AS BIGINT) AS degree
+FROM c JOIN t USING (id) LEFT JOIN d USING (id)
+"""
+

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forumlens.operators import activity, clean
 from forumlens.plans.common import table
+from forumlens.plans.keywords import TOP_COHORT_WORDS_SQL
 
 VALIDATE_POSTS_SQL = """
 SELECT *, CASE WHEN topic IS NULL OR topic = '' THEN 'topic'
@@ -115,3 +116,73 @@ FROM forum_posts WHERE author IS NOT NULL GROUP BY 1
 def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct authors per join year, to find the largest cohort."""
     return activity.cohort_sizes(table(spark, tables_dir, "forum_posts"))
+
+
+# The report returns the 2008 cohort's top title words.
+COHORT_KEYWORD_REPORT_SQL = TOP_COHORT_WORDS_SQL
+
+
+def cohort_keyword_report(spark: SparkSession, tables_dir: str, year: int = 2008, k: int = 40,
+                          out: str | None = None) -> DataFrame:
+    """The member-study job: writes author activity and author titles (most
+    active first) and returns the ``year`` cohort's top ``k`` title words.
+
+    Everything is computed from the posts themselves (never from the joined
+    title strings), so a cohort word count does not depend on how titles
+    were concatenated.
+    """
+    from forumlens.operators import keywords
+    from forumlens.plans.common import stop_list
+    from forumlens.session import work_dir
+
+    out = out or work_dir(spark, "cohort_report")
+    posts = table(spark, tables_dir, "forum_posts")
+    order = [F.col("num_of_posts").desc(), F.col("author").asc_nulls_last()]
+    activity.author_activity(posts).select("author", "joined_date", "num_of_posts").orderBy(*order) \
+        .write.mode("overwrite").parquet(out + "/author_activity")
+    activity.author_topics(posts).select("author", "joined_date", "topics", "num_of_posts").orderBy(*order) \
+        .write.mode("overwrite").parquet(out + "/author_topics")
+    counts = keywords.cohort_word_counts(posts.select("topic", "joined_date"), stop_list(spark, tables_dir), year)
+    top = keywords.top_cohort_words(counts, k)
+    top.write.mode("overwrite").parquet(out + "/top_cohort_words")
+    return spark.read.parquet(out + "/top_cohort_words")
+
+
+def anomalous_authors(spark: SparkSession, tables_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Authors whose activity is far from the forum's typical author.
+
+    Per author of complete posts: posts, distinct topics, mean content length
+    and the share of posts in the author's busiest topic.  Each measure gets
+    a robust z-score against all authors (median and median absolute
+    deviation, from approximate percentiles), and an author is flagged when
+    any score exceeds ``threshold``.  Returns author, the four measures, the
+    largest score and the measure behind it.
+    """
+    posts = clean.drop_incomplete(table(spark, tables_dir, "forum_posts").select("topic", "author", "content"))
+    per_topic = posts.groupBy("author", "topic").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("content")).alias("chars"))
+    per_author = per_topic.groupBy("author").agg(
+        F.sum("n").alias("posts"),
+        F.count(F.lit(1)).alias("topics"),
+        (F.sum("chars") / F.sum("n")).alias("mean_length"),
+        (F.max("n") / F.sum("n")).alias("top_topic_share"),
+    )
+    measures = ["posts", "topics", "mean_length", "top_topic_share"]
+    medians = per_author.agg(*[F.percentile_approx(m, 0.5).alias(m) for m in measures])
+    scored = per_author.join(F.broadcast(medians.select(*[F.col(m).alias(f"_med_{m}") for m in measures])), how="left")
+    deviations = scored.agg(*[
+        F.percentile_approx(F.abs(F.col(m) - F.col(f"_med_{m}")), 0.5).alias(f"_mad_{m}") for m in measures
+    ])
+    scored = scored.join(F.broadcast(deviations), how="left")
+    zs = [
+        F.struct(
+            F.coalesce(F.abs(F.col(m) - F.col(f"_med_{m}")) / (F.lit(1.4826) * F.col(f"_mad_{m}")), F.lit(0.0)).alias("z"),
+            F.lit(m).alias("measure"),
+        )
+        for m in measures
+    ]
+    top = F.greatest(*zs)
+    flagged = scored.withColumn("_top", top).where(F.col("_top.z") > threshold)
+    return flagged.select(
+        "author", "posts", "topics", "mean_length", "top_topic_share",
+        F.col("_top.z").alias("score"), F.col("_top.measure").alias("measure"),
+    )

@@ -93,6 +93,12 @@ def global_top(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
     return top_k(counts, order, k).select("rank", key, "count")
 
 
+def global_top_rows(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest window counts over all windows, windows shown."""
+    order = [F.col("count").desc(), F.col("window_start").asc(), F.col(key).asc_nulls_last()]
+    return top_k(counts, order, k).select("rank", "window_start", "window_end", key, "count")
+
+
 def as_of_literal(as_of: datetime | Column) -> Column:
     return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
 
