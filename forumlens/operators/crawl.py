@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.operators.sizing import maybe_broadcast
 from forumlens.session import checkpoint_root
 
 # Seed urls: page 1 of a techforum board listing, or of a parents-board forum.
@@ -30,6 +31,9 @@ def reachable(seeds: DataFrame, links: DataFrame, hops_per_round: int = 8, max_r
     (src_url, dst_url), with the smallest number of links needed."""
     checkpoint_root(seeds.sparkSession)
     edges = links.select(F.col("src_url").alias("url"), F.col("dst_url").alias("next")).distinct().checkpoint(eager=True)
+    # The link table is broadcast only when a bounded count proves it small;
+    # otherwise every hop is a shuffle join.
+    edges = maybe_broadcast(edges)
     visited = seeds.select("url").distinct().withColumn("depth", F.lit(0)).checkpoint(eager=True)
     frontier = visited
     base = 0

@@ -18,7 +18,8 @@ Profiles
             ``message message--post js-post js-inlineModContainer  ``; title of
             the first ``div/h1``; content texts of ``bbWrapper`` concatenated.
 ``board_topics`` / ``board_posts``  parents-board listing and thread pages.
-``links``   thread links of both layouts; ``next`` the next-page link.
+``links``   thread links of both layouts; ``next`` the next-page link;
+``crawl``   both kinds of link in one pass.
 
 Pages whose html is null or lacks ``</html>`` (cut off) give no items and
 appear in the error output, as do pages the parser cannot read.
@@ -34,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.html import Node, parse_html
+from forumlens.session import checkpoint_root
 
 RAW_POST_CLASS = "message message--post js-post js-inlineModContainer  "
 MEMBER_POST_CLASS_PREFIX = "message message--post"
@@ -48,6 +50,7 @@ ITEM_FIELDS = {
     "board_posts": ["author", "content"],
     "links": ["src_url", "dst_url"],
     "next": ["src_url", "dst_url"],
+    "crawl": ["src_url", "dst_url"],
 }
 
 
@@ -196,7 +199,13 @@ def _in_next_li(node: Node) -> bool:
     return False
 
 
+def _crawl_links(doc: Node, url: str) -> Iterator[tuple]:
+    yield from _links(doc, url)
+    yield from _next_link(doc, url)
+
+
 PROFILES: dict[str, Callable[[Node, str], Iterator[tuple]]] = {
+    "crawl": _crawl_links,
     "thread": _thread_posts,
     "members": _member_posts,
     "raw": _raw_posts,
@@ -252,15 +261,28 @@ def _extractor(profile: str):
     return run
 
 
-def extract(pages: DataFrame, profile: str) -> tuple[DataFrame, DataFrame]:
+def extract(pages: DataFrame, profile: str, partitions: int | None = None,
+            materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """(items, errors) of one profile over a table of stored pages.
 
     ``items`` has page_id, position and the profile's fields; ``errors`` has
     page_id, url, http_status and error for pages that gave no items because
     they were missing, cut off or unreadable.
+
+    Parsing is CPU-bound Python, so pages are first spread over
+    ``partitions`` tasks (default: the shuffle partition count) - a page
+    table stored in few large files would otherwise be parsed by a handful
+    of tasks.  With ``materialize`` the parsed rows are checkpointed once,
+    so items and errors never parse a page twice.
     """
+    spark = pages.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     good, bad = readable_pages(pages.select("page_id", "url", "http_status", "html"))
-    out = good.select("page_id", "url", "html").mapInArrow(_extractor(profile), _ddl(profile))
+    spread = good.select("page_id", "url", "html").repartition(n, "page_id")
+    out = spread.mapInArrow(_extractor(profile), _ddl(profile))
+    if materialize:
+        checkpoint_root(spark)
+        out = out.checkpoint(eager=True)
     items = out.where(F.col("error").isNull()).drop("error")
     parse_errors = out.where(F.col("error").isNotNull()).select("page_id", "error").join(
         pages.select("page_id", "url", "http_status"), "page_id"

@@ -67,9 +67,7 @@ def crawl_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(url, depth) of the stored pages a crawl from the listing start pages reaches."""
     pages = table(spark, tables_dir, "forum_pages")
     fetched = pages.where(F.col("http_status") == 200)
-    threads, _ = extract(fetched, "links")
-    nexts, _ = extract(fetched, "next")
-    links = threads.select("src_url", "dst_url").unionByName(nexts.select("src_url", "dst_url"))
+    links, _ = extract(fetched, "crawl")
     seeds = crawl.listing_seeds(pages.select("url"))
     reached = crawl.reachable(seeds, links)
     stored = fetched.select("url").distinct()
