@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from forumlens.operators.clean import drop_incomplete
 from forumlens.operators.ids import rank_ids
+from forumlens.operators.sizing import maybe_broadcast
 
 # Authors per salt bucket of a hot topic's self-join.
 PAIR_BUCKET_SIZE = 2048
@@ -176,12 +177,15 @@ def oriented_edges(edges: DataFrame, deg: DataFrame) -> DataFrame:
 
 def triangles(edges: DataFrame) -> DataFrame:
     """(x, y, z) once per triangle of the simple graph ``edges`` (src > dst)."""
+    edges = edges.checkpoint(eager=True)
     deg = degrees(edges)
-    o = oriented_edges(edges, deg)
+    o = oriented_edges(edges, deg).checkpoint(eager=True)
     o1 = o.select(F.col("a"), F.col("b").alias("y"))
     o2 = o.select(F.col("a"), F.col("b").alias("z"))
     wedges = o1.join(o2, "a").where(F.col("y") < F.col("z"))
-    closing = edges.select(F.col("src").alias("_hi"), F.col("dst").alias("_lo"))
+    # Closing edges are probed once per wedge; broadcast them when a bounded
+    # count proves the edge set small, else the semi-join shuffles.
+    closing = maybe_broadcast(edges.select(F.col("src").alias("_hi"), F.col("dst").alias("_lo")))
     closed = wedges.join(
         closing,
         (F.greatest("y", "z") == F.col("_hi")) & (F.least("y", "z") == F.col("_lo")),

@@ -101,13 +101,16 @@ class AuthorGraph:
     def __init__(self, posts: DataFrame):
         self.complete = graph.complete_posts(posts.select("topic", "author", "content"))
         self.vertices = graph.author_ids(self.complete)
-        self.members = graph.topic_members(self.complete, self.vertices)
+        # Materialised once: the pair join reads it on both sides, the star
+        # links and sizes once more.
+        self.members = graph.topic_members(self.complete, self.vertices).checkpoint(eager=True)
         self._edges: DataFrame | None = None
 
     @property
     def edges(self) -> DataFrame:
         if self._edges is None:
-            self._edges = graph.canonical_edges(self.members)
+            # Materialised: the pair join is the costliest step of the graph.
+            self._edges = graph.canonical_edges(self.members).checkpoint(eager=True)
         return self._edges
 
     def components(self) -> DataFrame:
