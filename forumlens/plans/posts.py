@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from forumlens.operators import activity, clean
 from forumlens.plans.common import table
 from forumlens.plans.keywords import TOP_COHORT_WORDS_SQL
+from forumlens.session import checkpoint_root
 
 VALIDATE_POSTS_SQL = """
 SELECT *, CASE WHEN topic IS NULL OR topic = '' THEN 'topic'
@@ -167,19 +168,21 @@ def anomalous_authors(spark: SparkSession, tables_dir: str, threshold: float = 3
         (F.max("n") / F.sum("n")).alias("top_topic_share"),
     )
     measures = ["posts", "topics", "mean_length", "top_topic_share"]
-    medians = per_author.agg(*[F.percentile_approx(m, 0.5).alias(m) for m in measures])
-    scored = per_author.join(F.broadcast(medians.select(*[F.col(m).alias(f"_med_{m}") for m in measures])), how="left")
-    deviations = scored.agg(*[
-        F.percentile_approx(F.abs(F.col(m) - F.col(f"_med_{m}")), 0.5).alias(f"_mad_{m}") for m in measures
-    ])
-    scored = scored.join(F.broadcast(deviations), how="left")
-    zs = [
-        F.struct(
-            F.coalesce(F.abs(F.col(m) - F.col(f"_med_{m}")) / (F.lit(1.4826) * F.col(f"_mad_{m}")), F.lit(0.0)).alias("z"),
-            F.lit(m).alias("measure"),
-        )
-        for m in measures
-    ]
+    checkpoint_root(spark)
+    per_author = per_author.checkpoint(eager=True)
+    zs = []
+    for m in measures:
+        # Medians and deviations are scalar subqueries over the per-author table.
+        med = per_author.select(F.percentile_approx(m, 0.5)).scalar()
+        dev = F.abs(F.col(m) - med)
+        mad = per_author.select(F.percentile_approx(dev, 0.5)).scalar()
+        aad = per_author.select(F.avg(dev)).scalar()
+        # Scale: 1.4826 x MAD, or 1.2533 x mean absolute deviation when over
+        # half the authors share the median value (MAD = 0).
+        scale = F.greatest(F.lit(1.4826) * mad, F.lit(1.2533) * aad)
+        z = F.coalesce(F.try_divide(dev, scale), F.lit(0.0))
+        zs.append(F.struct(z.alias("z"), F.lit(m).alias("measure")))
+    scored = per_author
     top = F.greatest(*zs)
     flagged = scored.withColumn("_top", top).where(F.col("_top.z") > threshold)
     return flagged.select(
