@@ -49,13 +49,15 @@ def author_ids(posts: DataFrame) -> DataFrame:
 def topic_members(posts: DataFrame, vertices: DataFrame) -> DataFrame:
     """Distinct (topic, id) of complete posts."""
     ta = complete_posts(posts).select("topic", "author").distinct()
-    return ta.join(vertices, "author").select("topic", "id")
+    # A prolific author is a hot join key: broadcast the vertex table when it
+    # is provably small, else rely on AQE's skew-join split.
+    return ta.join(maybe_broadcast(vertices), "author").select("topic", "id")
 
 
 def canonical_edges(members: DataFrame, bucket_size: int = PAIR_BUCKET_SIZE) -> DataFrame:
     """(src, dst) with src >= dst for every pair sharing a topic, self-loops kept."""
     sizes = members.groupBy("topic").agg(F.count(F.lit(1)).alias("_n"))
-    salted = members.join(sizes, "topic").withColumn(
+    salted = members.join(maybe_broadcast(sizes), "topic").withColumn(
         "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(bucket_size))).cast("int")
     )
     left = salted.select(
@@ -94,7 +96,7 @@ def star_links(members: DataFrame) -> DataFrame:
     """
     low = members.groupBy("topic").agg(F.min("id").alias("_low"))
     return (
-        members.join(low, "topic")
+        members.join(maybe_broadcast(low), "topic")
         .where(F.col("id") != F.col("_low"))
         .select(F.col("id").alias("u"), F.col("_low").alias("v"))
         .distinct()

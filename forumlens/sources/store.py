@@ -69,3 +69,14 @@ def read_current(spark: SparkSession, store: str, name: str) -> DataFrame:
     if not pointers:
         raise FileNotFoundError(f"no published version of {name}")
     return spark.read.parquet(base + "/" + pointers[-1][len(POINTER):])
+
+
+def read_entities(spark: SparkSession, store: str, name: str, fields: list[str] | None = None) -> DataFrame:
+    """All rows of a serving table (``user``, ``topic``, ``post``,
+    ``post_count`` ...) with the chosen fields; a table published in
+    versions is read at its newest version."""
+    base = table_dir(store, name)
+    fs, hpath, _ = _fs(spark, base)
+    versioned = any(st.getPath().getName().startswith(POINTER) for st in fs.listStatus(hpath))
+    df = read_current(spark, store, name) if versioned else spark.read.parquet(base)
+    return df.select(*fields) if fields else df

@@ -66,3 +66,10 @@ def test_published_versions_replace_whole_table(spark, tmp_path):
     st.publish_version(serving.post_counts(users, posts), store, "post_count")
     st.publish_version(serving.post_counts(users.where("user_id < 3"), posts), store, "post_count")
     assert sorted(r.user_id for r in st.read_current(spark, store, "post_count").collect()) == [1, 2]
+
+
+def test_read_entities(spark, tmp_path):
+    users, _, _ = _tables(spark)
+    store = str(tmp_path / "store")
+    st.write_table(users, store, "user")
+    assert sorted(r.name for r in st.read_entities(spark, store, "user", ["name"]).collect()) == [" bob", "ann", "ann"]
