@@ -22,10 +22,20 @@ FROM forum_posts
 """
 
 
-def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_posts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every scraped post with ``reject_reason``: the first missing required
-    field (topic, then author; null or ''), null when the post is accepted."""
-    return clean.validate_records(table(spark, tables_dir, "forum_posts"))
+    field (topic, then author; null or ''), null when the post is accepted.
+
+    Accepted rows are written to ``out/clean_posts`` and rejected rows, with
+    their reason, to ``out/quarantine``.
+    """
+    from forumlens.session import work_dir
+
+    out = out or work_dir(spark, "validated_posts")
+    checked = clean.validate_records(table(spark, tables_dir, "forum_posts")).checkpoint(eager=True)
+    checked.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").parquet(out + "/clean_posts")
+    checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(out + "/quarantine")
+    return checked
 
 
 CLEAN_AUTHOR_NAMES_SQL = """
