@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumlens.plans.common import stop_list, table
 from forumlens.streaming import windows

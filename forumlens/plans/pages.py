@@ -13,7 +13,6 @@ from forumlens.operators.clean import split_valid
 from forumlens.operators.extract import extract
 from forumlens.plans.common import table
 from forumlens.session import work_dir
-from forumlens.sources import store as st
 
 
 def _extract(spark: SparkSession, tables_dir: str, profile: str, errors_to: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Crawl reach against a plain breadth-first search, and the estimating jobs
 against exact counts on the given tables."""
 
-import os
 from collections import deque
 
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from forumlens.operators import graph
 from forumlens.operators.ids import rank_ids
