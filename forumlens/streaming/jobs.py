@@ -157,3 +157,28 @@ def bounded_windows(messages: DataFrame, path: str, checkpoint: str, delay: str
     return _start(writer, trigger, available_now, "bounded_author_windows")
 
 
+
+
+def update_log(counts: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
+               available_now: bool = False, name: str = "window_counts") -> StreamingQuery:
+    """Keep a streaming aggregate's result as a change log.
+
+    Update mode emits only the groups a micro-batch changed; each batch's
+    rows are written to ``path/batch_id=<id>`` (overwritten on replay), so
+    a trigger costs the size of its changes, not of the whole state.  Read
+    the current result with :func:`read_latest`.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger, available_now, name)
+
+
+def read_latest(spark, path: str, keys: list[str]) -> DataFrame:
+    """The newest row of every key in a change log written by :func:`update_log`."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

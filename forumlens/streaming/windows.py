@@ -114,3 +114,17 @@ def latest_leaderboard(counts: DataFrame, as_of: datetime | Column, k: int = 10)
     closed = closed_windows(counts, as_of).where(F.col("author").isNotNull())
     order = [F.col("window_start").desc(), F.col("count").desc(), F.col("author").asc()]
     return top_k(closed, order, k).select("rank", "window_start", "window_end", "author", "count")
+
+
+def chart_series(ranked: DataFrame, label: str, value: str, by: list[str] | None = None,
+                 rank_col: str = "rank") -> DataFrame:
+    """Fold ranked rows into two aligned arrays (labels, values) in rank
+    order, one pair per group of ``by`` (one row overall without ``by``)."""
+    by = by or []
+    item = F.struct(F.col(rank_col).alias("r"), F.col(label).alias("l"), F.col(value).alias("v"))
+    grouped = ranked.groupBy(*by).agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    return grouped.select(
+        *by,
+        F.transform("_items", lambda x: x["l"]).alias(f"{label}s"),
+        F.transform("_items", lambda x: x["v"]).alias(f"{value}s"),
+    )

@@ -101,3 +101,26 @@ def test_bounded_windows_drop_late_posts(spark, tmp_path):
     assert (base - dt.timedelta(minutes=30)).replace(tzinfo=None) not in starts
     assert all(r["count"] <= 2 for r in rows)
     assert len(rows) >= 10
+
+
+def test_window_counts_stream_equals_batch(spark, sf001, tmp_path):
+    from forumlens.streaming import windows
+
+    tables = str(tmp_path / "log")
+    _stage(sf001, os.path.join(tables, "post_stream.parquet"), 4)
+    stream = read_stream_table(spark, tables, "post_stream", max_files_per_trigger=1)
+    counts = windows.sliding_counts(windows.decode_posts(stream), "author")
+    path, ck = str(tmp_path / "counts"), str(tmp_path / "ck")
+    jobs.update_log(counts, path, ck, available_now=True).awaitTermination()
+    got = jobs.read_latest(spark, path, ["window_start", "author"])
+    want = mp.author_window_counts(spark, sf001)
+    cols = ["window_start", "window_end", "author", "count"]
+    assert sorted(map(tuple, got.select(cols).collect()), key=repr) == sorted(map(tuple, want.select(cols).collect()), key=repr)
+
+
+def test_chart_series(spark):
+    from forumlens.streaming.windows import chart_series
+
+    ranked = spark.createDataFrame([(2, "b", 3, "w"), (1, "a", 5, "w"), (1, "c", 1, "v")], "rank int, author string, count long, g string")
+    rows = {r.g: (r.authors, r.counts) for r in chart_series(ranked, "author", "count", ["g"]).collect()}
+    assert rows == {"w": (["a", "b"], [5, 3]), "v": (["c"], [1])}
