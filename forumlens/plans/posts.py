@@ -199,3 +199,34 @@ def anomalous_authors(spark: SparkSession, tables_dir: str, threshold: float = 3
         "author", "posts", "topics", "mean_length", "top_topic_share",
         F.col("_top.z").alias("score"), F.col("_top.measure").alias("measure"),
     )
+
+
+LATEST_POST_VERSIONS_SQL = """
+SELECT post_id, topic, author, content, joined_date, ts, thread_url, crawled_at, versions FROM (
+  SELECT *, count(*) OVER (PARTITION BY post_id) AS versions,
+         row_number() OVER (PARTITION BY post_id ORDER BY crawled_at DESC, content DESC NULLS LAST, topic DESC NULLS LAST,
+                            author DESC NULLS LAST, thread_url DESC) AS pick
+  FROM forum_posts WHERE post_id IS NOT NULL
+) v WHERE pick = 1
+"""
+
+
+def latest_post_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per post id: the most recently crawled version of the post,
+    with ``versions`` = how many crawled rows share that id (re-crawls and
+    edits).  Rows without a post id cannot be matched and are left out.
+
+    A ``max_by`` aggregate keeps this a map-side-combined group-by instead of
+    a window sort of every row.
+    """
+    posts = table(spark, tables_dir, "forum_posts").where(F.col("post_id").isNotNull())
+    cols = ["topic", "author", "content", "joined_date", "ts", "thread_url", "crawled_at"]
+    key = F.struct(
+        F.col("crawled_at"), F.col("content").isNotNull().alias("c0"), F.col("content"),
+        F.col("topic").isNotNull().alias("t0"), F.col("topic"),
+        F.col("author").isNotNull().alias("a0"), F.col("author"), F.col("thread_url"),
+    )
+    latest = posts.groupBy("post_id").agg(
+        F.max_by(F.struct(*cols), key).alias("_v"), F.count(F.lit(1)).alias("versions")
+    )
+    return latest.select("post_id", *[F.col(f"_v.{c}").alias(c) for c in cols], "versions")
