@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a dimension side is never broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows above which a side is never broadcast (about 100 MB at 200 bytes a row).
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def bounded_count(df: DataFrame, limit: int) -> int:
