@@ -124,13 +124,11 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    # Converged when every node has one parent and no parent has a parent.
-    per_node = e.groupBy("u").agg(F.count(F.lit(1)).alias("k"))
-    multi = per_node.where(F.col("k") > 1).limit(1).count()
-    if multi:
-        return False
-    chained = e.join(e.select(F.col("u").alias("v")), "v", "left_semi").limit(1).count()
-    return chained == 0
+    # Converged when every node has one parent and no parent has a parent;
+    # both conditions are checked by one job.
+    multi = e.groupBy("u").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).select("u")
+    chained = e.join(e.select(F.col("u").alias("v")), "v", "left_semi").select("u")
+    return multi.unionByName(chained).isEmpty()
 
 
 def connected_components(vertices: DataFrame, links: DataFrame,

@@ -3,8 +3,6 @@ components, triangles, community keywords and profiles."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from forumlens.operators.ranking import top_k_per_group
 from forumlens.operators.sizing import maybe_broadcast
 from forumlens.plans.common import stop_list, table
 
-log = logging.getLogger(__name__)
-
 COMPLETE_SQL = """
 SELECT * FROM forum_posts WHERE topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL
 """
@@ -297,7 +293,6 @@ def community_graph_report(spark: SparkSession, tables_dir: str, out: str | None
         ("graph", _graph_summary(g)), ("components", _component_summary(comps)), ("triangles", _triangle_average(tri)),
     ):
         row = summary.first()
-        log.warning("%s summary: %s", title, row.asDict() if row else {})
         print(f"{title} summary: {row.asDict() if row else {}}")
     deg = graph.degrees(graph.simple_edges(edges))
     return (
