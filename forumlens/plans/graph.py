@@ -311,3 +311,27 @@ SELECT c.author, c.id, c.component, t.num_of_triangles, CAST(coalesce(d.degree,
 FROM c JOIN t USING (id) LEFT JOIN d USING (id)
 """
 
+
+
+COMMUNITY_TRENDS_SQL = f"""
+WITH c AS ({AUTHOR_COMPONENTS_SQL})
+SELECT c.component, CAST(x.ts AS DATE) AS day, count(*) AS posts, count(DISTINCT x.author) AS authors
+FROM ({COMPLETE_SQL}) x JOIN c USING (author)
+WHERE x.ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def community_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author community and UTC day: complete posts and distinct authors
+    posting, to see which communities grow or fade (posts without a time
+    are left out)."""
+    from forumlens.streaming.jobs import ingest_date
+
+    posts = table(spark, tables_dir, "forum_posts").select("topic", "author", "content", "ts")
+    g = AuthorGraph(posts)
+    owner = maybe_broadcast(g.components().select("author", "component"))
+    timed = graph.complete_posts(posts).where(F.col("ts").isNotNull()).select("author", "ts").join(owner, "author")
+    return timed.groupBy("component", ingest_date(F.col("ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("author").alias("authors")
+    )
