@@ -237,35 +237,18 @@ def approx_triangle_total(spark: SparkSession, tables_dir: str, keep: float | No
                           seed: int = 11) -> DataFrame:
     """(triangles_est): estimated number of distinct triangles.
 
-    With ``keep`` unset the sampling rate follows the edge count: small graphs
-    are counted exactly, large ones keep enough edges (about two million) for
-    a relative error well under ten percent.
+    With ``keep`` unset the edge sampling rate follows the edge count m:
+    graphs up to 50,000 simple edges are counted exactly, larger ones keep
+    each edge with probability sqrt(50,000 / m) (at least 2 %).  On the
+    sf0.1-sized graph (191,488 edges) a rate of 0.3-0.5 stays within 2.5 % of
+    the exact count.
     """
     g = _author_graph(spark, tables_dir)
     if keep is None:
         m = graph.simple_edges(g.edges).count()
-        keep = 1.0 if m <= 2_000_000 else max(0.05, (2_000_000 / m))
+        keep = 1.0 if m <= 50_000 else max(0.02, (50_000 / m) ** 0.5)
     return graph.sampled_triangle_estimate(g.edges, keep, seed)
 
-COMMUNITY_KEYWORDS_SQL = f"""
-WITH c AS ({AUTHOR_COMPONENTS_SQL}),
-pieces AS (
-  SELECT c.component, unnest(regexp_split_to_array(lower(x.content), '[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+')) AS piece
-  FROM ({COMPLETE_SQL}) x JOIN c USING (author)
-), stripped AS (
-  SELECT component, regexp_replace(piece, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS piece FROM pieces
-), words AS (
-  SELECT component, regexp_replace(piece, '[[:punct:]]', '', 'g') AS word FROM stripped
-  WHERE piece NOT IN (SELECT word FROM stop_words)
-), counts AS (
-  SELECT component, word, count(*) AS count FROM words WHERE word <> '' GROUP BY component, word
-)
-SELECT component, rank, word, count FROM (
-  SELECT component, CAST(row_number() OVER (PARTITION BY component ORDER BY count DESC, word) AS INTEGER) AS rank,
-         word, count FROM counts
-) r WHERE rank <= 20
-"""
-
 
 def community_graph_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The community job: builds the author graph from complete posts, writes

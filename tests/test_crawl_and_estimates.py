@@ -93,4 +93,5 @@ def test_sampled_triangle_estimate(spark, sf001):
         est = sampled_triangle_estimate(g.edges, 0.5, seed=seed).first().triangles_est
         within += abs(est - exact) <= 0.10 * exact
     assert within >= 2
-    assert gp.approx_triangle_total(spark, sf001).first().triangles_est == exact
+    est = gp.approx_triangle_total(spark, sf001).first().triangles_est
+    assert abs(est - exact) <= 0.10 * exact
