@@ -73,24 +73,22 @@ def top_cohort_words(counts: DataFrame, k: int = 40) -> DataFrame:
     return ranked.select("rank", "word", "count")
 
 
-def approx_top_words(words: DataFrame, k: int = 200, sample_fraction: float = 0.25,
-                     oversample: int = 4, seed: int = 7) -> DataFrame:
+def approx_top_words(words: DataFrame, k: int = 200, oversample: int = 4,
+                     tracked: int = 20_000) -> DataFrame:
     """Approximate top-k words with counts, without a vocabulary-wide shuffle.
 
-    A Bernoulli sample nominates ``oversample * k`` candidate words; a second
-    scan counts only those (a broadcast semi-join against at most a few
-    thousand words, aggregated map-side), so the shuffle carries one row per
-    candidate and task instead of the whole vocabulary.  Counts of listed
-    words are exact; a word can only be missed if the sample ranks it far
-    below its true place.
+    A frequent-items sketch (``approx_top_k``, merged from per-task partial
+    sketches of at most ``tracked`` items) nominates ``oversample * k``
+    candidate words in one pass; a second scan counts only those (a
+    broadcast semi-join against that bounded list, aggregated map-side), so
+    the shuffles carry sketches and one row per candidate and task instead
+    of the whole vocabulary.  Counts of listed words are exact; a word can
+    only be missed when the sketch's error bound (about 3.5 / tracked of all
+    words) exceeds its lead over the candidates.
     """
-    nominated = (
-        words.sample(fraction=sample_fraction, seed=seed)
-        .groupBy("word").count()
-        .orderBy(F.col("count").desc(), F.col("word"))
-        .limit(oversample * k)
-        .select("word")
-    )
+    n = oversample * k
+    sketch = words.agg(F.expr(f"approx_top_k(word, {n}, {tracked})").alias("_top"))
+    nominated = sketch.select(F.explode("_top").alias("_t")).select(F.col("_t.item").alias("word"))
     counted = words.join(F.broadcast(nominated), "word", "left_semi").groupBy("word").agg(
         F.count(F.lit(1)).cast("double").alias("count_est")
     )
