@@ -182,3 +182,29 @@ def read_latest(spark, path: str, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def trending_job(keys: DataFrame, key: str, sink: str, checkpoint: str, k: int = 10,
+                 trigger: str | None = None, available_now: bool = False,
+                 name: str = "trending") -> StreamingQuery:
+    """Per-window top ``k`` of a stream of (ts, key) rows.
+
+    Streaming aggregations cannot rank, so the window counts are kept in
+    complete mode and each micro-batch ranks them with ``row_number`` (a
+    ``WindowGroupLimit`` plan) and writes the ranking to
+    ``sink/batch=<id>``; the newest batch folder is the current ranking.
+    """
+    counts = windows.sliding_counts(keys, key)
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        windows.trending(batch, key, k).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(rank).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger, available_now, name)
+
+
+def read_newest_batch(spark, sink: str) -> DataFrame:
+    """The rows of the newest ``batch=<id>`` folder below ``sink``."""
+    rows = spark.read.parquet(sink)
+    newest = rows.select(F.max("batch")).scalar()
+    return rows.where(F.col("batch") == newest).drop("batch")

@@ -124,3 +124,17 @@ def test_chart_series(spark):
     ranked = spark.createDataFrame([(2, "b", 3, "w"), (1, "a", 5, "w"), (1, "c", 1, "v")], "rank int, author string, count long, g string")
     rows = {r.g: (r.authors, r.counts) for r in chart_series(ranked, "author", "count", ["g"]).collect()}
     assert rows == {"w": (["a", "b"], [5, 3]), "v": (["c"], [1])}
+
+
+def test_trending_stream_equals_batch(spark, sf001, tmp_path):
+    from forumlens.streaming import windows
+
+    tables = str(tmp_path / "log")
+    _stage(sf001, os.path.join(tables, "post_stream.parquet"), 3)
+    stream = read_stream_table(spark, tables, "post_stream", max_files_per_trigger=1)
+    sink, ck = str(tmp_path / "trending"), str(tmp_path / "ck")
+    jobs.trending_job(windows.decode_posts(stream), "author", sink, ck, available_now=True).awaitTermination()
+    got = jobs.read_newest_batch(spark, sink)
+    want = mp.trending_authors_per_window(spark, sf001)
+    cols = ["window_start", "rank", "author", "count"]
+    assert sorted(map(tuple, got.select(cols).collect()), key=repr) == sorted(map(tuple, want.select(cols).collect()), key=repr)
