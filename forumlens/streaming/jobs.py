@@ -208,3 +208,12 @@ def read_newest_batch(spark, sink: str) -> DataFrame:
     rows = spark.read.parquet(sink)
     newest = rows.select(F.max("batch")).scalar()
     return rows.where(F.col("batch") == newest).drop("batch")
+
+
+def bounded_leaderboard(spark, windows_path: str, as_of: dt.datetime, k: int = 10) -> DataFrame:
+    """The leaderboard over the final windows written by :func:`bounded_windows`.
+
+    In the bounded mode the state of finished windows is dropped, so the
+    ranking reads the stored windows, which span all micro-batches.
+    """
+    return windows.latest_leaderboard(spark.read.parquet(windows_path), as_of, k)

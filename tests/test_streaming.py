@@ -138,3 +138,15 @@ def test_trending_stream_equals_batch(spark, sf001, tmp_path):
     want = mp.trending_authors_per_window(spark, sf001)
     cols = ["window_start", "rank", "author", "count"]
     assert sorted(map(tuple, got.select(cols).collect()), key=repr) == sorted(map(tuple, want.select(cols).collect()), key=repr)
+
+
+def test_bounded_leaderboard_reads_final_windows(spark, sf001, tmp_path):
+    tables = str(tmp_path / "log")
+    _stage(sf001, os.path.join(tables, "post_stream.parquet"), 3)
+    out, ck = str(tmp_path / "windows"), str(tmp_path / "ck")
+    jobs.bounded_windows(read_stream_table(spark, tables, "post_stream", max_files_per_trigger=1), out, ck,
+                         available_now=True).awaitTermination()
+    as_of = dt.datetime(2024, 3, 4, 20, 0, tzinfo=dt.timezone.utc)
+    got = [tuple(r) for r in jobs.bounded_leaderboard(spark, out, as_of).orderBy("rank").collect()]
+    want = [tuple(r) for r in mp.latest_leaderboard(spark, sf001, as_of=as_of).orderBy("rank").collect()]
+    assert got == want
