@@ -6,11 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlens.functions.dates import utc_date
 from forumlens.functions.text import content_words
 from forumlens.operators import graph
+from forumlens.operators.keywords import term_frequencies, top_keywords
 from forumlens.operators.ranking import top_k_per_group
 from forumlens.operators.sizing import maybe_broadcast
 from forumlens.plans.common import stop_list, table
+from forumlens.session import work_dir
 
 COMPLETE_SQL = """
 SELECT * FROM forum_posts WHERE topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL
@@ -275,9 +278,6 @@ def community_graph_report(spark: SparkSession, tables_dir: str, out: str | None
     the vertex, edge and keyword tables, logs the graph, component and
     triangle summaries, and returns per author its id, component, triangle
     count and degree."""
-    from forumlens.operators.keywords import term_frequencies, top_keywords
-    from forumlens.session import work_dir
-
     out = out or work_dir(spark, "community_report")
     posts = table(spark, tables_dir, "forum_posts")
     g = AuthorGraph(posts)
@@ -329,12 +329,10 @@ def community_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author community and UTC day: complete posts and distinct authors
     posting, to see which communities grow or fade (posts without a time
     are left out)."""
-    from forumlens.streaming.jobs import ingest_date
-
     posts = table(spark, tables_dir, "forum_posts").select("topic", "author", "content", "ts")
     g = AuthorGraph(posts)
     owner = maybe_broadcast(g.components().select("author", "component"))
     timed = graph.complete_posts(posts).where(F.col("ts").isNotNull()).select("author", "ts").join(owner, "author")
-    return timed.groupBy("component", ingest_date(F.col("ts")).alias("day")).agg(
+    return timed.groupBy("component", utc_date(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("author").alias("authors")
     )

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.operators import activity, clean
-from forumlens.plans.common import table
+from forumlens.operators import activity, clean, keywords
+from forumlens.plans.common import stop_list, table
 from forumlens.plans.keywords import TOP_COHORT_WORDS_SQL
-from forumlens.session import checkpoint_root
+from forumlens.session import checkpoint_root, work_dir
 
 VALIDATE_POSTS_SQL = """
 SELECT *, CASE WHEN topic IS NULL OR topic = '' THEN 'topic'
@@ -29,8 +29,6 @@ def validate_posts(spark: SparkSession, tables_dir: str, out: str | None = None)
     Accepted rows are written to ``out/clean_posts`` and rejected rows, with
     their reason, to ``out/quarantine``.
     """
-    from forumlens.session import work_dir
-
     out = out or work_dir(spark, "validated_posts")
     checked = clean.validate_records(table(spark, tables_dir, "forum_posts")).checkpoint(eager=True)
     checked.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").parquet(out + "/clean_posts")
@@ -144,8 +142,6 @@ def cohort_keyword_report(spark: SparkSession, tables_dir: str, year: int = 2008
     """
     from forumlens.operators import keywords
     from forumlens.plans.common import stop_list
-    from forumlens.session import work_dir
-
     out = out or work_dir(spark, "cohort_report")
     posts = table(spark, tables_dir, "forum_posts")
     order = [F.col("num_of_posts").desc(), F.col("author").asc_nulls_last()]

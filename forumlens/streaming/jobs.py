@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forumlens.functions.dates import utc_date
 from forumlens.streaming import windows
 
 
@@ -40,7 +41,7 @@ def _start(writer, trigger: str | None, available_now: bool, name: str):
 
 def ingest_date(ts: F.Column) -> F.Column:
     """UTC calendar date of an instant, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    return utc_date(ts)
 
 
 def archive(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
