@@ -83,9 +83,15 @@ def ordered_pairs(edges: DataFrame) -> DataFrame:
 
 
 def named_pairs(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Replace both ids by author names."""
-    s = vertices.select(F.col("id").alias("src"), F.col("author").alias("src_author"))
-    d = vertices.select(F.col("id").alias("dst"), F.col("author").alias("dst_author"))
+    """Replace both ids by author names.
+
+    The pair set grows with the square of a topic's authors, the vertex
+    table only with the authors: it is broadcast when provably small, so the
+    pairs are never shuffled for the lookup.
+    """
+    names = maybe_broadcast(vertices.select("id", "author"))
+    s = names.select(F.col("id").alias("src"), F.col("author").alias("src_author"))
+    d = names.select(F.col("id").alias("dst"), F.col("author").alias("dst_author"))
     return pairs.join(s, "src").join(d, "dst").select("src_author", "dst_author")
 
 
