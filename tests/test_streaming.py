@@ -150,3 +150,42 @@ def test_bounded_leaderboard_reads_final_windows(spark, sf001, tmp_path):
     got = [tuple(r) for r in jobs.bounded_leaderboard(spark, out, as_of).orderBy("rank").collect()]
     want = [tuple(r) for r in mp.latest_leaderboard(spark, sf001, as_of=as_of).orderBy("rank").collect()]
     assert got == want
+
+
+def test_leaderboard_resumes_without_double_counting(spark, sf001, tmp_path):
+    log = tmp_path / "log" / "post_stream.parquet"
+    staged = tmp_path / "staged"
+    _stage(sf001, str(staged), 4)
+    os.makedirs(log)
+    files = sorted(os.listdir(staged))
+    sink, ck = str(tmp_path / "board"), str(tmp_path / "ck")
+
+    def run():
+        stream = read_stream_table(spark, str(tmp_path / "log"), "post_stream", max_files_per_trigger=1)
+        jobs.leaderboard(stream, sink, ck, available_now=True).awaitTermination()
+
+    for f in files[:2]:
+        os.rename(staged / f, log / f)
+    run()
+    for f in files[2:]:
+        os.rename(staged / f, log / f)
+    run()
+    arrays = jobs.read_leaderboard(spark, sink).first()
+    far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    want = mp.latest_leaderboard(spark, sf001, as_of=far).orderBy("rank").collect()
+    assert (arrays.authors, arrays.counts) == ([r.author for r in want], [r["count"] for r in want])
+
+
+def test_read_leaderboard_counts_replayed_rows_once(spark, tmp_path):
+    # made up: two emissions, the newer one replayed twice
+    old = '{"window":{"start":"2024-03-04T08:00:00Z","end":"2024-03-04T08:02:00Z"},"author":"x","count":9,' \
+          '"start":"2024-03-04T08:00:00Z","end":"2024-03-04T08:02:00Z","current_timestamp":"2024-03-04T08:03:00Z"}'
+    new = ['{"window":{"start":"2024-03-04T08:01:00Z","end":"2024-03-04T08:03:00Z"},"author":"%s","count":%d,'
+           '"start":"2024-03-04T08:01:00Z","end":"2024-03-04T08:03:00Z","current_timestamp":"2024-03-04T08:04:00Z"}' % (a, c)
+           for a, c in (("b", 2), ("a", 5), ("c", 2))]
+    folder = tmp_path / "board"
+    folder.mkdir()
+    (folder / "one.json").write_text("\n".join([old] + new) + "\n")
+    (folder / "replay.json").write_text("\n".join(new) + "\n")
+    got = jobs.read_leaderboard(spark, str(folder)).first()
+    assert (got.authors, got.counts) == (["a", "b", "c"], [5, 2, 2])
