@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlens.functions.dates import utc_date
 from forumlens.operators import activity, clean, keywords
 from forumlens.plans.common import stop_list, table
 from forumlens.plans.keywords import TOP_COHORT_WORDS_SQL
@@ -226,3 +227,23 @@ def latest_post_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max_by(F.struct(*cols), key).alias("_v"), F.count(F.lit(1)).alias("versions")
     )
     return latest.select("post_id", *[F.col(f"_v.{c}").alias(c) for c in cols], "versions")
+
+
+AUTHOR_FIRST_SEEN_SQL = """
+SELECT author, min(ts) AS first_post, max(ts) AS last_post,
+       count(DISTINCT CAST(ts AS DATE)) AS active_days, count(*) AS posts
+FROM forum_posts
+WHERE topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL AND ts IS NOT NULL
+GROUP BY author
+"""
+
+
+def author_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author of complete posts with a post time: first and last post
+    time, number of distinct UTC days with a post, and posts (repeats
+    counted), to tell newcomers, regulars and lapsed members apart."""
+    posts = clean.drop_incomplete(table(spark, tables_dir, "forum_posts")).where(F.col("ts").isNotNull())
+    return posts.groupBy("author").agg(
+        F.min("ts").alias("first_post"), F.max("ts").alias("last_post"),
+        F.count_distinct(utc_date(F.col("ts"))).alias("active_days"), F.count(F.lit(1)).alias("posts"),
+    )
