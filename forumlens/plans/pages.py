@@ -127,3 +127,22 @@ def crawl_board_collection(spark: SparkSession, tables_dir: str, out: str | None
     doc = F.when(F.col("kind") == "topic", encode_json("topic")).otherwise(encode_json("author", "content"))
     items.select(doc.alias("value")).write.mode("append").text(out + "/collection")
     return items
+
+
+def crawl_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links the crawl could not follow: every url linked (thread or
+    next-page link) from a stored page with status 200 that has no stored
+    copy with status 200.  One row per url: url, linked_from = distinct
+    pages linking to it, stored_status = the highest status of its stored
+    copies (null when never fetched) - the re-crawl list."""
+    pages = table(spark, tables_dir, "forum_pages")
+    fetched = pages.where(F.col("http_status") == 200)
+    links, _ = extract(fetched, "crawl")
+    targets = links.groupBy(F.col("dst_url").alias("url")).agg(F.count_distinct("src_url").alias("linked_from"))
+    ok = fetched.select("url").distinct()
+    status = pages.groupBy("url").agg(F.max("http_status").alias("stored_status"))
+    return (
+        targets.join(ok, "url", "left_anti")
+        .join(status, "url", "left")
+        .select("url", "linked_from", "stored_status")
+    )

@@ -59,3 +59,22 @@ def test_member_documents_round_trip(spark, sf001, tmp_path):
     assert sorted(tuple(d.items()) for d in docs) == sorted(
         (("topic", r.topic), ("author", r.author), ("joinedDate", r.joined_date)) for r in rows
     )
+
+
+def test_crawl_gaps_match_brute_force(spark, sf001):
+    from forumlens.operators.extract import extract
+
+    pages = read_table(spark, sf001, "forum_pages")
+    rows = pages.select("url", "http_status").collect()
+    ok = {r.url for r in rows if r.http_status == 200}
+    status = {}
+    for r in rows:
+        status[r.url] = max(status.get(r.url, r.http_status), r.http_status)
+    links = extract(pages.where(F.col("http_status") == 200), "crawl")[0].collect()
+    sources = {}
+    for r in links:
+        sources.setdefault(r.dst_url, set()).add(r.src_url)
+    want = {u: (len(s), status.get(u)) for u, s in sources.items() if u not in ok}
+    got = {r.url: (r.linked_from, r.stored_status) for r in pp.crawl_gaps(spark, sf001).collect()}
+    assert got == want
+    assert want
