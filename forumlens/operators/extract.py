@@ -228,14 +228,28 @@ def _ddl(profile: str) -> str:
     return ", ".join(cols)
 
 
+# Output rows per Arrow batch, so a batch of long pages never becomes one
+# huge output batch.
+OUTPUT_BATCH_ROWS = 4096
+
+
 def _extractor(profile: str):
     rule = PROFILES[profile]
     schema = _output_schema(profile)
     names = schema.names
+    fields = names[2:-1]
 
     def run(batches):
+        cols: dict[str, list] = {n: [] for n in names}
+
+        def add(page_id, position, values, error):
+            cols["page_id"].append(page_id)
+            cols["position"].append(position)
+            for f, v in zip(fields, values):
+                cols[f].append(v)
+            cols["error"].append(error)
+
         for batch in batches:
-            cols: dict[str, list] = {n: [] for n in names}
             ids = batch.column("page_id").to_pylist()
             urls = batch.column("url").to_pylist()
             htmls = batch.column("html").to_pylist()
@@ -243,19 +257,14 @@ def _extractor(profile: str):
                 try:
                     items = list(rule(parse_html(html), url or ""))
                 except Exception as exc:  # an unreadable page becomes an error row
-                    items, error = [], f"parse error: {type(exc).__name__}"
-                    cols["page_id"].append(page_id)
-                    cols["position"].append(None)
-                    for f in names[2:-1]:
-                        cols[f].append(None)
-                    cols["error"].append(error)
+                    add(page_id, None, [None] * len(fields), f"parse error: {type(exc).__name__}")
                     continue
                 for pos, item in enumerate(items, start=1):
-                    cols["page_id"].append(page_id)
-                    cols["position"].append(pos)
-                    for f, v in zip(names[2:-1], item):
-                        cols[f].append(v)
-                    cols["error"].append(None)
+                    add(page_id, pos, item, None)
+                if len(cols["page_id"]) >= OUTPUT_BATCH_ROWS:
+                    yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                    cols = {n: [] for n in names}
+        if cols["page_id"]:
             yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
     return run
