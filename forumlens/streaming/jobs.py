@@ -128,12 +128,14 @@ def console_top(keys: DataFrame, key: str, record_to: str | None, checkpoint: st
     counts = windows.sliding_counts(keys, key)
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        top = windows.global_top_rows(batch, key, k)
+        # k rows, cached so printing and recording rank the state once.
+        top = windows.global_top_rows(batch, key, k).persist()
         top.show(k, truncate=False)
         if record_to:
             top.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
                 f"{record_to.rstrip('/')}/batch={batch_id}"
             )
+        top.unpersist()
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(show).option("checkpointLocation", checkpoint)
     return _start(writer, trigger, available_now, name)
