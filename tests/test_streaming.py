@@ -189,3 +189,19 @@ def test_read_leaderboard_counts_replayed_rows_once(spark, tmp_path):
     (folder / "replay.json").write_text("\n".join(new) + "\n")
     got = jobs.read_leaderboard(spark, str(folder)).first()
     assert (got.authors, got.counts) == (["a", "b", "c"], [5, 2, 2])
+
+
+def test_console_top_authors_counts_arrival_windows(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from forumlens.plans import stream_jobs
+    from forumlens.streaming.windows import split_fields
+
+    got = stream_jobs.console_top_authors(spark, sf0001).collect()
+    # One micro-batch stamped with one arrival time: every message lies in
+    # the same two windows, so each author's count is its message count.
+    counts = split_fields(spark.read.parquet(os.path.join(sf0001, "post_stream.parquet"))).groupBy("author").count()
+    exact = {r.author: r["count"] for r in counts.where(F.col("author").isNotNull()).collect()}
+    assert len(got) == 10
+    assert all(exact[r.author] == r["count"] for r in got if r.author is not None)
+    assert max(r["count"] for r in got) == max(exact.values())
