@@ -3,9 +3,13 @@ reachable from seed urls through thread and next-page links.
 
 The search runs as rounds of joins.  Each round advances several link levels
 in one plan (``hops_per_round``): level i+1 is the distinct set of targets of
-level i, and a url's depth is the smallest level it appears on, so a long
-chain of next-page links costs few Spark jobs.  The visited set is
-checkpointed every round, keeping lineage short.
+level i that earlier rounds have not visited, and a url's depth is the
+smallest level it appears on, so a long chain of next-page links costs few
+Spark jobs.  Dropping visited urls at every hop keeps back-links (to a
+listing's first page, to earlier pages) from re-expanding what is already
+known: each url is expanded in at most one round, so the work is bounded by
+``hops_per_round`` times the links, not by depth times the pages.  The
+visited set is checkpointed every round, keeping lineage short.
 """
 
 from __future__ import annotations
@@ -39,9 +43,16 @@ def reachable(seeds: DataFrame, links: DataFrame, hops_per_round: int = 8, max_r
     base = 0
     for _ in range(max_rounds):
         level = frontier.select("url")
+        known = visited.select("url")
         found = []
         for hop in range(1, hops_per_round + 1):
-            level = level.join(edges, "url").select(F.col("next").alias("url")).distinct()
+            # Each level is hash-partitioned on url by its distinct, so the
+            # anti-join reuses that partitioning and one exchange of the
+            # visited set serves every hop of the round.
+            level = (
+                level.join(edges, "url").select(F.col("next").alias("url")).distinct()
+                .join(known, "url", "left_anti")
+            )
             found.append(level.withColumn("depth", F.lit(base + hop)))
         reached = found[0]
         for more in found[1:]:

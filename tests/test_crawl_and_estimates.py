@@ -52,6 +52,30 @@ def test_crawl_reach_small_hops(spark):
     assert got == {"s": 0, "a": 1, "c": 1, "b": 2, "d": 2}
 
 
+def test_crawl_reach_with_back_links(spark):
+    """Back-links to the seed and to earlier pages, a self-loop and a cycle
+    longer than a round must not change depths."""
+    pairs = [("s", "p1"), ("p1", "p2"), ("p2", "p3"), ("p3", "p4"), ("p4", "p5"), ("p5", "p6"),
+             ("p2", "s"), ("p4", "p1"), ("p6", "p6"), ("p6", "p2"), ("s", "t1"), ("t1", "t2"),
+             ("t2", "s"), ("p3", "t2"), ("q", "p1")]
+    links = spark.createDataFrame(pairs, "src_url string, dst_url string")
+    seeds = spark.createDataFrame([("s",)], "url string")
+    adj = {}
+    for a, b in pairs:
+        adj.setdefault(a, []).append(b)
+    want = {"s": 0}
+    queue = deque(["s"])
+    while queue:
+        u = queue.popleft()
+        for v in adj.get(u, []):
+            if v not in want:
+                want[v] = want[u] + 1
+                queue.append(v)
+    for hops in (1, 2, 3, 8):
+        got = {r.url: r.depth for r in crawl.reachable(seeds, links, hops_per_round=hops).collect()}
+        assert got == want, hops
+
+
 def test_approx_topic_reach(spark, sf001):
     est = {r.topic: r.authors_est for r in gp.approx_topic_reach(spark, sf001).collect()}
     posts = drop_incomplete(read_table(spark, sf001, "forum_posts"))
