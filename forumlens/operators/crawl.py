@@ -72,3 +72,62 @@ def reachable(seeds: DataFrame, links: DataFrame, hops_per_round: int = 8, max_r
     else:
         raise RuntimeError("crawl did not finish")
     return visited
+
+
+# Thread pages of the two layouts: group 1 is the thread's first-page url,
+# group 2 the optional page suffix (a page number, or a post offset).
+TECHFORUM_THREAD_PAGE = r"^([a-z][a-z0-9+.-]*://[^/?#]+/threads/[^/?#]+/)(?:page-([0-9]+))?$"
+BOARD_THREAD_PAGE = r"^([a-z][a-z0-9+.-]*://[^/?#]+/viewtopic\.php\?t=[0-9]+)(?:&start=([0-9]+))?$"
+
+
+def thread_pages(pages: DataFrame, board_page_size: int = 10) -> DataFrame:
+    """(page_id, thread_url, layout, page_no) of the stored thread pages.
+
+    Only fetches with status 200 count; a page fetched more than once (or
+    stored under two urls of the same page number) is kept once, as its
+    latest fetch.  Parents-board pages carry a post offset, turned into a
+    page number by the board's page size.
+    """
+    ok = pages.where(F.col("http_status") == 200).select("page_id", "url", "fetched_at")
+    tf = F.col("url").rlike(TECHFORUM_THREAD_PAGE)
+    bd = F.col("url").rlike(BOARD_THREAD_PAGE)
+    tf_page = F.regexp_extract("url", TECHFORUM_THREAD_PAGE, 2)
+    bd_start = F.regexp_extract("url", BOARD_THREAD_PAGE, 2)
+    keyed = ok.where(tf | bd).select(
+        "page_id",
+        "fetched_at",
+        F.when(tf, F.regexp_extract("url", TECHFORUM_THREAD_PAGE, 1))
+        .otherwise(F.regexp_extract("url", BOARD_THREAD_PAGE, 1)).alias("thread_url"),
+        F.when(tf, F.lit("techforum")).otherwise(F.lit("board")).alias("layout"),
+        F.when(tf, F.when(tf_page == "", F.lit(1)).otherwise(tf_page.cast("int")))
+        .otherwise(F.when(bd_start == "", F.lit(1))
+                   .otherwise(F.floor(bd_start.cast("long") / board_page_size).cast("int") + 1))
+        .alias("page_no"),
+    )
+    return keyed.groupBy("thread_url", "layout", "page_no").agg(
+        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
+    )
+
+
+def thread_depth(pages: DataFrame, post_pages: DataFrame) -> DataFrame:
+    """(thread_url, layout, pages, last_page, missing_pages, posts) per thread.
+
+    ``pages`` is :func:`thread_pages`; ``post_pages`` has one row per
+    extracted post with its ``page_id``.  ``pages`` counts the stored page
+    numbers, ``missing_pages`` those below the highest stored one that were
+    never stored (the crawl's gaps), and ``posts`` the posts of the kept
+    copies.  Post counts are combined per page before the join and per
+    thread before the final shuffle, so a huge thread is summed map-side.
+    """
+    per_page = post_pages.groupBy("page_id").agg(F.count(F.lit(1)).alias("_posts"))
+    rows = pages.join(per_page, "page_id", "left")
+    agg = rows.groupBy("thread_url", "layout").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.max("page_no").alias("last_page"),
+        F.sum(F.coalesce("_posts", F.lit(0))).alias("posts"),
+    )
+    return agg.select(
+        "thread_url", "layout", "pages", "last_page",
+        (F.col("last_page") - F.col("pages")).cast("int").alias("missing_pages"),
+        F.col("posts").cast("bigint").alias("posts"),
+    )
