@@ -216,7 +216,12 @@ def latest_post_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     A ``max_by`` aggregate keeps this a map-side-combined group-by instead of
     a window sort of every row.
     """
-    posts = table(spark, tables_dir, "forum_posts").where(F.col("post_id").isNotNull())
+    return latest_versions(table(spark, tables_dir, "forum_posts"))
+
+
+def latest_versions(posts: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_post_versions` from a post table."""
+    posts = posts.where(F.col("post_id").isNotNull())
     cols = ["topic", "author", "content", "joined_date", "ts", "thread_url", "crawled_at"]
     key = F.struct(
         F.col("crawled_at"), F.col("content").isNotNull().alias("c0"), F.col("content"),
@@ -247,3 +252,49 @@ def author_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("ts").alias("first_post"), F.max("ts").alias("last_post"),
         F.count_distinct(utc_date(F.col("ts"))).alias("active_days"), F.count(F.lit(1)).alias("posts"),
     )
+
+
+THREAD_LIFECYCLE_SQL = f"""
+WITH v AS ({LATEST_POST_VERSIONS_SQL}),
+c AS (SELECT * FROM v WHERE topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL
+                        AND thread_url IS NOT NULL),
+pa AS (SELECT thread_url, author, count(*) AS n FROM c GROUP BY thread_url, author),
+top AS (SELECT thread_url, author, n, count(*) OVER (PARTITION BY thread_url) AS authors,
+               row_number() OVER (PARTITION BY thread_url ORDER BY n DESC, author) AS pick FROM pa),
+t AS (SELECT thread_url, count(*) AS posts, min(ts) AS first_post, max(ts) AS last_post,
+             count(DISTINCT CAST(ts AS DATE)) AS active_days FROM c GROUP BY thread_url)
+SELECT t.thread_url, t.posts, top.authors, top.author AS top_author, top.n AS top_author_posts,
+       top.n / t.posts AS top_author_share, t.first_post, t.last_post, t.active_days
+FROM t JOIN top ON t.thread_url = top.thread_url AND top.pick = 1
+"""
+
+
+def thread_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per thread url: posts, distinct authors, the busiest author with its
+    posts and share, first and last post time and active UTC days, to tell
+    live threads from dead ones and discussions from one-person threads.
+
+    Each post id counts once, as its latest crawled version; only complete
+    posts with a thread url count.  Threads are keyed by url, since distinct
+    threads can share a title.  Both branches reduce to one row per thread
+    (map-side combined, so a megathread is summed per task) before the join;
+    the busiest author is the most posts, then the first name.
+    """
+    latest = latest_versions(table(spark, tables_dir, "forum_posts").select(
+        "post_id", "topic", "author", "content", "joined_date", "ts", "thread_url", "crawled_at"))
+    posts = clean.drop_incomplete(latest, ("topic", "author", "content", "thread_url"))
+    totals = posts.groupBy("thread_url").agg(
+        F.count(F.lit(1)).alias("posts"), F.min("ts").alias("first_post"), F.max("ts").alias("last_post"),
+        F.count_distinct(utc_date(F.col("ts"))).alias("active_days"),
+    )
+    per_author = posts.groupBy("thread_url", "author").agg(F.count(F.lit(1)).alias("n"))
+    top = per_author.groupBy("thread_url").agg(
+        F.count(F.lit(1)).alias("authors"),
+        F.min_by(F.struct("author", "n"), F.struct((-F.col("n")).alias("neg_n"), F.col("author"))).alias("_top"),
+    )
+    return totals.join(top, "thread_url").select(
+        "thread_url", "posts", "authors",
+        F.col("_top.author").alias("top_author"), F.col("_top.n").alias("top_author_posts"),
+        (F.col("_top.n") / F.col("posts")).alias("top_author_share"),
+        "first_post", "last_post", "active_days",
+    )
