@@ -276,18 +276,24 @@ def thread_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each post id counts once, as its latest crawled version; only complete
     posts with a thread url count.  Threads are keyed by url, since distinct
-    threads can share a title.  Both branches reduce to one row per thread
-    (map-side combined, so a megathread is summed per task) before the join;
-    the busiest author is the most posts, then the first name.
+    threads can share a title.  The posts are reduced once to one row per
+    thread, author and UTC day (map-side combined, so a megathread is summed
+    per task) and materialised: both branches read that small table, so the
+    post table is scanned and shuffled by post id only once.  Each branch
+    reduces to one row per thread before the join; the busiest author is the
+    most posts, then the first name.
     """
-    latest = latest_versions(table(spark, tables_dir, "forum_posts").select(
-        "post_id", "topic", "author", "content", "joined_date", "ts", "thread_url", "crawled_at"))
+    latest = latest_versions(table(spark, tables_dir, "forum_posts"))
     posts = clean.drop_incomplete(latest, ("topic", "author", "content", "thread_url"))
-    totals = posts.groupBy("thread_url").agg(
-        F.count(F.lit(1)).alias("posts"), F.min("ts").alias("first_post"), F.max("ts").alias("last_post"),
-        F.count_distinct(utc_date(F.col("ts"))).alias("active_days"),
+    checkpoint_root(spark)
+    days = posts.groupBy("thread_url", "author", utc_date(F.col("ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi"),
+    ).checkpoint(eager=True)
+    totals = days.groupBy("thread_url").agg(
+        F.sum("n").alias("posts"), F.min("lo").alias("first_post"), F.max("hi").alias("last_post"),
+        F.count_distinct("day").alias("active_days"),
     )
-    per_author = posts.groupBy("thread_url", "author").agg(F.count(F.lit(1)).alias("n"))
+    per_author = days.groupBy("thread_url", "author").agg(F.sum("n").alias("n"))
     top = per_author.groupBy("thread_url").agg(
         F.count(F.lit(1)).alias("authors"),
         F.min_by(F.struct("author", "n"), F.struct((-F.col("n")).alias("neg_n"), F.col("author"))).alias("_top"),
