@@ -2,11 +2,11 @@
 
 import pytest
 
-from forumlens.plans import graph, keywords, messages, posts, serving
+from forumlens.plans import graph, keywords, messages, pages, posts, serving
 
 JOBS = [
     graph.author_ids, graph.author_components, keywords.top_keywords, messages.trending_authors_per_window,
-    posts.author_topics, serving.build_entities,
+    posts.author_topics, serving.build_entities, posts.thread_lifecycle, pages.thread_depth,
 ]
 
 
