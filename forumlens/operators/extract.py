@@ -20,6 +20,9 @@ Profiles
 ``board_topics`` / ``board_posts``  parents-board listing and thread pages.
 ``links``   thread links of both layouts; ``next`` the next-page link;
 ``crawl``   both kinds of link in one pass.
+``post_authors``  posts of thread pages of either layout, as authors only:
+            the ``board_posts`` rules on parents-board topic urls, the
+            ``thread`` rules elsewhere, in one pass.
 
 Pages whose html is null or lacks ``</html>`` (cut off) give no items and
 appear in the error output, as do pages the parser cannot read.
@@ -30,11 +33,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from urllib.parse import urljoin
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.html import Node, parse_html
+from forumlens.operators.crawl import BOARD_THREAD_PAGE
 from forumlens.session import checkpoint_root
 
 RAW_POST_CLASS = "message message--post js-post js-inlineModContainer  "
@@ -51,6 +57,7 @@ ITEM_FIELDS = {
     "links": ["src_url", "dst_url"],
     "next": ["src_url", "dst_url"],
     "crawl": ["src_url", "dst_url"],
+    "post_authors": ["author"],
 }
 
 
@@ -204,7 +211,20 @@ def _crawl_links(doc: Node, url: str) -> Iterator[tuple]:
     yield from _next_link(doc, url)
 
 
+_BOARD_THREAD = re.compile(BOARD_THREAD_PAGE)
+
+
+def _post_authors(doc: Node, url: str) -> Iterator[tuple]:
+    if _BOARD_THREAD.match(url):
+        for author, _ in _board_posts(doc, url):
+            yield (author,)
+    else:
+        for _, author, _ in _thread_posts(doc, url):
+            yield (author,)
+
+
 PROFILES: dict[str, Callable[[Node, str], Iterator[tuple]]] = {
+    "post_authors": _post_authors,
     "crawl": _crawl_links,
     "thread": _thread_posts,
     "members": _member_posts,

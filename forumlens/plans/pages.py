@@ -77,16 +77,16 @@ def thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(thread_url, layout, pages, last_page, missing_pages, posts): how much
     of each thread of both layouts the stored pages hold, and its posts.
 
-    Only thread pages are parsed, each layout by its own post rules, so the
-    listing pages and the other layout's pages never reach Python.
+    Only thread pages reach Python, and each is parsed once, by its own
+    layout's post rules; the parser returns authors only, so no post text
+    crosses back to the JVM.
     """
     pages = table(spark, tables_dir, "forum_pages")
     kept = crawl.thread_pages(pages)
-    techforum = pages.where(F.col("url").rlike(crawl.TECHFORUM_THREAD_PAGE))
-    board = pages.where(F.col("url").rlike(crawl.BOARD_THREAD_PAGE))
-    post_pages = extract(techforum, "thread")[0].select("page_id").unionByName(
-        extract(board, "board_posts")[0].select("page_id")
+    threads = pages.where(
+        F.col("url").rlike(crawl.TECHFORUM_THREAD_PAGE) | F.col("url").rlike(crawl.BOARD_THREAD_PAGE)
     )
+    post_pages = extract(threads, "post_authors")[0].select("page_id")
     return crawl.thread_depth(kept, post_pages)
 
 
