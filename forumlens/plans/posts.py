@@ -258,14 +258,14 @@ THREAD_LIFECYCLE_SQL = f"""
 WITH v AS ({LATEST_POST_VERSIONS_SQL}),
 c AS (SELECT * FROM v WHERE topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL
                         AND thread_url IS NOT NULL),
-pa AS (SELECT thread_url, author, count(*) AS n FROM c GROUP BY thread_url, author),
+pa AS (SELECT thread_url, author, count(*) AS n FROM c WHERE author NOT IN ('', 'Null') GROUP BY thread_url, author),
 top AS (SELECT thread_url, author, n, count(*) OVER (PARTITION BY thread_url) AS authors,
                row_number() OVER (PARTITION BY thread_url ORDER BY n DESC, author) AS pick FROM pa),
 t AS (SELECT thread_url, count(*) AS posts, min(ts) AS first_post, max(ts) AS last_post,
              count(DISTINCT CAST(ts AS DATE)) AS active_days FROM c GROUP BY thread_url)
-SELECT t.thread_url, t.posts, top.authors, top.author AS top_author, top.n AS top_author_posts,
-       top.n / t.posts AS top_author_share, t.first_post, t.last_post, t.active_days
-FROM t JOIN top ON t.thread_url = top.thread_url AND top.pick = 1
+SELECT t.thread_url, t.posts, coalesce(top.authors, 0) AS authors, top.author AS top_author,
+       top.n AS top_author_posts, top.n / t.posts AS top_author_share, t.first_post, t.last_post, t.active_days
+FROM t LEFT JOIN top ON t.thread_url = top.thread_url AND top.pick = 1
 """
 
 
@@ -275,8 +275,10 @@ def thread_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     live threads from dead ones and discussions from one-person threads.
 
     Each post id counts once, as its latest crawled version; only complete
-    posts with a thread url count.  Threads are keyed by url, since distinct
-    threads can share a title.  The posts are reduced once to one row per
+    posts with a thread url count.  Placeholder authors ('' and 'Null')
+    count as posts but not as authors; a thread without a known author has
+    0 authors and no busiest author.  Threads are keyed by url, since
+    distinct threads can share a title.  The posts are reduced once to one row per
     thread, author and UTC day (map-side combined, so a megathread is summed
     per task) and materialised: both branches read that small table, so the
     post table is scanned and shuffled by post id only once.  Each branch
@@ -286,20 +288,21 @@ def thread_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest_versions(table(spark, tables_dir, "forum_posts"))
     posts = clean.drop_incomplete(latest, ("topic", "author", "content", "thread_url"))
     checkpoint_root(spark)
-    days = posts.groupBy("thread_url", "author", utc_date(F.col("ts")).alias("day")).agg(
+    days = posts.groupBy("thread_url", clean.clean_author(F.col("author")).alias("author"),
+                         utc_date(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi"),
     ).checkpoint(eager=True)
     totals = days.groupBy("thread_url").agg(
         F.sum("n").alias("posts"), F.min("lo").alias("first_post"), F.max("hi").alias("last_post"),
         F.count_distinct("day").alias("active_days"),
     )
-    per_author = days.groupBy("thread_url", "author").agg(F.sum("n").alias("n"))
+    per_author = days.where(F.col("author").isNotNull()).groupBy("thread_url", "author").agg(F.sum("n").alias("n"))
     top = per_author.groupBy("thread_url").agg(
         F.count(F.lit(1)).alias("authors"),
         F.min_by(F.struct("author", "n"), F.struct((-F.col("n")).alias("neg_n"), F.col("author"))).alias("_top"),
     )
-    return totals.join(top, "thread_url").select(
-        "thread_url", "posts", "authors",
+    return totals.join(top, "thread_url", "left").select(
+        "thread_url", "posts", F.coalesce("authors", F.lit(0)).alias("authors"),
         F.col("_top.author").alias("top_author"), F.col("_top.n").alias("top_author_posts"),
         (F.col("_top.n") / F.col("posts")).alias("top_author_share"),
         "first_post", "last_post", "active_days",
