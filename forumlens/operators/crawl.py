@@ -30,15 +30,29 @@ def listing_seeds(urls: DataFrame) -> DataFrame:
     return urls.where(F.col("url").rlike(TECHFORUM_LISTING) | F.col("url").rlike(BOARD_LISTING)).select("url").distinct()
 
 
-def reachable(seeds: DataFrame, links: DataFrame, hops_per_round: int = 8, max_rounds: int = 10_000) -> DataFrame:
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def reachable(seeds: DataFrame, links: DataFrame, hops_per_round: int = 8, max_rounds: int = 10_000,
+              compact_every: int = 8) -> DataFrame:
     """(url, depth) of every url reachable from ``seeds`` over ``links``
-    (src_url, dst_url), with the smallest number of links needed."""
+    (src_url, dst_url), with the smallest number of links needed.
+
+    The visited set is kept as the checkpointed urls of each round and
+    rewritten as one checkpoint only every ``compact_every`` rounds, so a
+    deep crawl does not rewrite every visited url in every round.
+    """
     checkpoint_root(seeds.sparkSession)
     edges = links.select(F.col("src_url").alias("url"), F.col("dst_url").alias("next")).distinct().checkpoint(eager=True)
     # The link table is broadcast only when a bounded count proves it small;
     # otherwise every hop is a shuffle join.
     edges = maybe_broadcast(edges)
-    visited = seeds.select("url").distinct().withColumn("depth", F.lit(0)).checkpoint(eager=True)
+    parts = [seeds.select("url").distinct().withColumn("depth", F.lit(0)).checkpoint(eager=True)]
+    visited = parts[0]
     frontier = visited
     base = 0
     for _ in range(max_rounds):
@@ -54,17 +68,17 @@ def reachable(seeds: DataFrame, links: DataFrame, hops_per_round: int = 8, max_r
                 .join(known, "url", "left_anti")
             )
             found.append(level.withColumn("depth", F.lit(base + hop)))
-        reached = found[0]
-        for more in found[1:]:
-            reached = reached.unionByName(more)
         new = (
-            reached.groupBy("url").agg(F.min("depth").alias("depth"))
+            _union(found).groupBy("url").agg(F.min("depth").alias("depth"))
             .join(visited.select("url"), "url", "left_anti")
             .checkpoint(eager=True)
         )
         if new.isEmpty():
             break
-        visited = visited.unionByName(new).checkpoint(eager=True)
+        parts.append(new)
+        if len(parts) > compact_every:
+            parts = [_union(parts).checkpoint(eager=True)]
+        visited = _union(parts)
         base += hops_per_round
         frontier = new.where(F.col("depth") == base)
         if frontier.isEmpty():

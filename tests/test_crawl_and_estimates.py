@@ -74,6 +74,10 @@ def test_crawl_reach_with_back_links(spark):
     for hops in (1, 2, 3, 8):
         got = {r.url: r.depth for r in crawl.reachable(seeds, links, hops_per_round=hops).collect()}
         assert got == want, hops
+    # one hop a round with compaction every two rounds: the visited set is
+    # rewritten mid-search and still gives the same depths
+    got = {r.url: r.depth for r in crawl.reachable(seeds, links, hops_per_round=1, compact_every=2).collect()}
+    assert got == want
 
 
 def test_approx_topic_reach(spark, sf001):
