@@ -10,6 +10,7 @@ of the corpus.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -26,7 +27,10 @@ SEQUENCE_TOKENS = 4096
 # Pieces packed together in one task.
 BLOCK_PIECES = 25_000
 # Distinct word parts whose ids a task remembers.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 200_000
+ENCODED_TOGETHER = 1_000
+# Text bytes tokenised at a time.
+ENCODED_BYTES = 1 << 19
 
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
@@ -47,6 +51,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads only take memory
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -67,7 +72,10 @@ class WordTokenizer:
         slots = np.fromiter((self.known.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
         new = np.flatnonzero(slots < 0)
         if len(new):
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast([texts(i) for i in new], add_special_tokens=False)]
+            coded = []
+            for at in range(0, len(new), ENCODED_TOGETHER):  # encodings are large while they last
+                some = [texts(i) for i in new[at:at + ENCODED_TOGETHER]]
+                coded += [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             slots[new] = np.arange(len(self.known), len(self.known) + len(new))
             self.known.update(zip(hashes[new].tolist(), slots[new].tolist()))
             ends = self.begin[-1] + np.cumsum([len(x) for x in coded])
@@ -114,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(definition)
         for batch in batches:
-            for row, _, data, offsets in text_chunks(batch.column(1)):
+            for row, _, data, offsets in text_chunks(batch.column(1), ENCODED_BYTES):
                 out: list[tuple] = []
                 tokens: list[np.ndarray] = []
                 for at, ids in enumerate(tokenizer.encode(data, offsets), row):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import licences, mixing, packing, quality
+from forumlens.llm import jaccard, licences, mixing, packing, quality
 from forumlens.sources.tables import read_table
 
 
@@ -56,3 +56,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 1, 2, 3 takes."""
     docs = read_table(spark, tables_dir, "documents")
     return mixing.mix_sources(docs, mixing.count_words(F.col("text")))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by 80% similarity of their five-word runs."""
+    return jaccard.near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes handled at a time; the work arrays take about 60 bytes for each.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = np.zeros(256, bool)
