@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from forumlens.operators.clean import drop_incomplete
 from forumlens.operators.ids import rank_ids
 from forumlens.operators.sizing import maybe_broadcast
+from forumlens.session import checkpoint_root
 
 # Authors per salt bucket of a hot topic's self-join.
 PAIR_BUCKET_SIZE = 2048
-MAX_COMPONENT_ROUNDS = 64
 
 
 def complete_posts(posts: DataFrame) -> DataFrame:
@@ -111,7 +111,9 @@ def star_links(members: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Materialised, because AQE splits the hot key of a star's centre only when
+    # the other side of the join is not itself an aggregate on that key.
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return (
         both.join(low, "u")
         .where(F.col("v") > F.col("u"))
@@ -122,7 +124,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     # e is oriented u > v.
-    low = e.groupBy("u").agg(F.min("v").alias("m"))
+    low = e.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     joined = e.join(low, "u")
     leaves = joined.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = low.select("u", F.col("m").alias("v"))
@@ -137,24 +139,25 @@ def _is_star_forest(e: DataFrame) -> bool:
     return multi.unionByName(chained).isEmpty()
 
 
-def connected_components(vertices: DataFrame, links: DataFrame,
-                         max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
-    """(author, id, component): component = the smallest id reachable.
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """(id, root) for each id that ``links`` (u, v with u > v) join to a smaller
+    one: the smallest id reachable.  Roots themselves have no row.
 
-    ``links`` is (u, v) with u > v.  Each round is checkpointed to the shared
-    checkpoint folder, so lineage stays short and a lost executor recomputes
-    at most one round.
+    Each round is checkpointed to the shared checkpoint folder, so lineage
+    stays short and a lost executor recomputes at most one round.
     """
-    e = links.select("u", "v").checkpoint(eager=True)
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    parent = e.select(F.col("u").alias("id"), F.col("v").alias("_root"))
-    return vertices.join(parent, "id", "left").select(
-        "author", "id", F.coalesce("_root", "id").alias("component")
+    checkpoint_root(links.sparkSession)
+    e = links.select("u", "v").distinct().checkpoint()
+    while not _is_star_forest(e):
+        e = _small_star(_large_star(e).checkpoint()).checkpoint()
+    return e.select(F.col("u").alias("id"), F.col("v").alias("root"))
+
+
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """(author, id, component): component = the smallest id reachable by
+    ``links`` (u, v) with u > v."""
+    return vertices.join(smallest_reachable(links), "id", "left").select(
+        "author", "id", F.coalesce("root", "id").alias("component")
     )
 
 
