@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import jaccard, licences, mixing, packing, quality
+from forumlens.llm import jaccard, language, licences, mixing, neighbours, packing, quality, substrings
 from forumlens.sources.tables import read_table
 
 
@@ -61,3 +61,22 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by 80% similarity of their five-word runs."""
     return jaccard.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language by a model that never saw a quarter of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.fit_languages(docs.where(_fold(4) != 2))
+    return language.predict_languages(docs, model).select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 13-word passages of earlier ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substrings.remove_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")

@@ -55,6 +55,18 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = end
 
 
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of ``values[start:end]`` for each span, from running sums."""
+    power = np.full(len(values) + 1, _BASE, np.uint64)
+    power[0] = 1
+    np.cumprod(power, out=power)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:-1], out=sums[1:])
+    power[1:] = _INVERSE
+    np.cumprod(power, out=power)
+    return mix((sums[end] - sums[start]) * power[start])
+
+
 @dataclass
 class Words:
     """The words of several texts: byte spans, and each text's first word."""
@@ -66,15 +78,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        power = np.full(len(self.data) + 1, _BASE, np.uint64)
-        power[0] = 1
-        np.cumprod(power, out=power)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * power[:-1], out=sums[1:])
-        power[1:] = _INVERSE
-        power[0] = 1
-        np.cumprod(power, out=power)
-        return mix((sums[self.end] - sums[self.start]) * power[self.start])
+        return span_hashes(byte_values(self.data), self.start, self.end)
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit number for each byte."""
+    return _BYTE_VALUES[data]
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, delimiters: np.ndarray = SPACES,
