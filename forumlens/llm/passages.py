@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from forumlens.llm.textbytes import byte_values, find_words, slide, span_hashes, text_chunks, window_hashes
 
 # Text bytes of neighbouring groups that are compared together.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 
 @dataclass
@@ -63,19 +63,25 @@ class Kind:
 
 @dataclass
 class Stretches:
-    """Neighbouring windows under one key: windows ``begin`` to ``end`` of text ``text``."""
+    """Neighbouring windows under one key: windows ``begin`` to ``end`` of text ``text``.
+
+    ``again`` marks those with the key's run in two places, as in periodic
+    text; only they can repeat within themselves.
+    """
 
     key: np.ndarray
     text: np.ndarray
     begin: np.ndarray
     end: np.ndarray
+    again: np.ndarray
 
 
 def find_stretches(tokens: Tokens, kind: Kind) -> Stretches:
     windows = len(tokens.values) - kind.width + 1
     if windows <= 0:
-        return Stretches(np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3)
-    key = slide(window_hashes(tokens.values, kind.run), kind.width - kind.run + 1, np.minimum)
+        return Stretches(np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3, np.zeros(0, bool))
+    runs, reach = window_hashes(tokens.values, kind.run), kind.width - kind.run + 1
+    key = slide(runs, reach, np.minimum)
     counts = np.diff(tokens.first)
     text = np.repeat(np.arange(len(counts)), counts)
     whole = text[:windows] == text[kind.width - 1:]  # the window lies in one text
@@ -83,9 +89,18 @@ def find_stretches(tokens: Tokens, kind: Kind) -> Stretches:
     change[1:] = (key[1:] != key[:-1]) | (text[1:windows] != text[:windows - 1]) | (whole[1:] != whole[:-1])
     begin = np.flatnonzero(change)
     end = np.append(begin[1:], windows)
+    again = np.zeros(len(begin), bool)
+    if kind.within:
+        # Places of the runs that are the smallest of some window; two equal
+        # ones in reach of each other have a window in common.
+        edge = np.zeros(reach - 1, np.uint64)
+        place = np.flatnonzero(slide(np.concatenate([edge, key, edge]), reach, np.maximum) == runs)
+        twice = np.flatnonzero((runs[place[1:]] == runs[place[:-1]]) & (place[1:] - place[:-1] < reach))
+        common = np.clip(place[1:][twice] - reach + 1, 0, windows - 1)
+        for window in (common, np.minimum(place[:-1][twice], windows - 1)):
+            again[np.searchsorted(begin, window, "right") - 1] = True
     keep = whole[begin]
-    begin, end = begin[keep], end[keep]
-    return Stretches(key[begin], text[begin], begin, end)
+    return Stretches(key[begin[keep]], text[begin[keep]], begin[keep], end[keep], again[keep])
 
 
 def _repeated_keys(docs: DataFrame, kind: Kind, parts: int) -> DataFrame:
@@ -102,11 +117,12 @@ def _repeated_keys(docs: DataFrame, kind: Kind, parts: int) -> DataFrame:
             ids = batch.column(0).to_numpy()
             for row, _, data, offsets in text_chunks(batch.column(1)):
                 found = find_stretches(kind.tokens(data, offsets), kind)
-                keys, first, place, counts = np.unique(found.key, return_index=True, return_inverse=True, return_counts=True)
-                again = counts[place] > 1
-                key = np.concatenate([found.key, keys[counts > 1]])
-                owner = np.concatenate([ids[row + found.text], counts[counts > 1]])
-                what = np.concatenate([np.where(again, known, question), np.full(len(key) - len(again), notice)]).astype(np.uint8)
+                _, place, counts = np.unique(found.key, return_inverse=True, return_counts=True)
+                again = (counts[place] > 1) | found.again
+                notices = np.unique(found.key[again])
+                key = np.concatenate([found.key, notices])
+                owner = np.concatenate([ids[row + found.text], np.zeros(len(notices), np.int64)])
+                what = np.concatenate([np.where(again, known, question), np.full(len(notices), notice)]).astype(np.uint8)
                 group = (np.where(what == known, owner.astype(np.uint64), key >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(group, kind="stable")
                 cuts = np.searchsorted(group[order], np.arange(parts + 1))
@@ -119,7 +135,7 @@ def _repeated_keys(docs: DataFrame, kind: Kind, parts: int) -> DataFrame:
                             (("key", np.uint64), ("owner", np.int64), ("what", np.uint8)))
         asked = what != known
         names, place = np.unique(key[asked], return_inverse=True)
-        total = np.bincount(place, np.where(what[asked] == notice, owner[asked], 1), len(names))
+        total = np.bincount(place, np.where(what[asked] == notice, 2, 1), len(names))
         at = np.minimum(np.searchsorted(names, key), max(len(names) - 1, 0))
         seen = np.where(names[at] == key, total[at], 2) if len(names) else np.full(len(key), 2)
         keep = (what == known) | (what == question) & (seen > 1)
@@ -157,7 +173,7 @@ def repeated_spans(docs: DataFrame, kind: Kind, classes: Callable[[np.ndarray, n
                 tokens = kind.tokens(data, offsets)
                 found = find_stretches(tokens, kind)
                 keep = np.isin(found.key, keys)
-                key, text, begin, end = (x[keep] for x in (found.key, found.text, found.begin, found.end))
+                key, text, begin, end, again = (x[keep] for x in (found.key, found.text, found.begin, found.end, found.again))
                 content = span_hashes(tokens.values, begin, end + kind.width - 1)
                 owner = ids[row + text]
                 order = np.lexsort((begin, owner, content, key))
@@ -174,14 +190,19 @@ def repeated_spans(docs: DataFrame, kind: Kind, classes: Callable[[np.ndarray, n
                     pa.array(np.concatenate([owner[ask], owner[done]])),
                     pa.array(np.concatenate([local[ask], local[done]])),
                     pa.array(np.concatenate([end[ask] - begin[ask], end[done] - begin[done]])),
+                    pa.array(np.concatenate([again[ask], again[done]])),
                     pa.concat_arrays([_slices(data, tokens.start[begin[ask]], tokens.end[end[ask] + kind.width - 2]), nothing]),
-                ], names=["key", "id", "start", "windows", "content"])
+                ], names=["key", "id", "start", "windows", "again", "content"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
             asked = table["content"].is_valid()
             settled, table = table.filter(pc.invert(asked)), table.filter(asked)
             yield _spans(*(settled[c].to_numpy() for c in ("id", "start", "windows")), kind.width)
+            if not table.num_rows:
+                continue
+            table, same = _differing(table, kind.within)
+            yield _spans(*(same[c].to_numpy() for c in ("id", "start", "windows")), kind.width)
             if not table.num_rows:
                 continue
             key, owner, start, windows = (table[c].to_numpy() for c in ("key", "id", "start", "windows"))
@@ -200,11 +221,32 @@ def repeated_spans(docs: DataFrame, kind: Kind, classes: Callable[[np.ndarray, n
 
     keyed = _repeated_keys(docs, kind, parts)
     asked = docs.join(keyed, "id").select("id", "text", "keys").mapInArrow(
-        cut, "key long, id long, start long, windows long, content binary")
+        cut, "key long, id long, start long, windows long, again boolean, content binary")
     spans = asked.repartition(parts, "key").sortWithinPartitions("key").mapInArrow(compare, "id long, start long, end long")
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def _differing(table: pa.Table, within: bool) -> tuple[pa.Table, pa.Table]:
+    """Stretches to compare window by window, and those equal to an earlier one.
+
+    Of equal stretches only the earliest is left, and nothing of a key that then
+    has one stretch, unless that can repeat within itself.
+    """
+    _, _, data, offsets = next(text_chunks(table["content"].combine_chunks(), 1 << 62))
+    content = span_hashes(byte_values(data), offsets[:-1], offsets[1:])
+    key, owner, start = (table[c].to_numpy() for c in ("key", "id", "start"))
+    order = np.lexsort((start, owner, content, key))
+    new = np.ones(len(order), bool)
+    new[1:] = (key[order][1:] != key[order][:-1]) | (content[order][1:] != content[order][:-1])
+    earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    later = ~new if within else owner[order] != owner[earliest]
+    left = np.sort(order[~later])
+    alone = ~table["again"].to_numpy()[left]
+    alone[1:] &= key[left][1:] != key[left][:-1]
+    alone[:-1] &= key[left][1:] != key[left][:-1]
+    return table.take(pa.array(left[~alone])), table.take(pa.array(order[later]))
+
+
 def _spread(ids: np.ndarray) -> np.ndarray:
     """Settled rows need no group: spread them by document."""
     return window_hashes(ids.astype(np.uint64), 1)

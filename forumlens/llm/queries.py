@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import jaccard, language, licences, mixing, neighbours, packing, quality, substrings
+from forumlens.llm import bytestrings, jaccard, language, licences, mixing, neighbours, packing, quality, substrings
 from forumlens.sources.tables import read_table
 
 
@@ -80,3 +80,9 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of each document without 13-word passages of earlier ones."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return substrings.remove_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 100-byte strings met before."""
+    return bytestrings.cut_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
