@@ -96,3 +96,15 @@ def mix_sources(docs: DataFrame, size: Column, seed: int = 0, weights: tuple[int
     )
     return sized.join(maybe_broadcast(cut), F.col("source").eqNullSafe(F.col("_source"))).select(
         id_col, "source", "size", "source_size", "target", (F.col("_repeats") * F.col("size") + share).cast("long").alias("taken"))
+
+
+def apply_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with each document as often as ``mix`` (id, size, taken) takes it.
+
+    Documents stay whole: a part of at least half counts as one more, a
+    smaller part as none.  Documents without an id or a size are left out.
+    """
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    wanted = mix.where(F.col("size") > 0).groupBy(F.col(id_col).alias("_id")).agg(F.max(times).alias("_times")).where("_times > 0")
+    return docs.join(wanted, F.col(id_col) == F.col("_id")).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)

@@ -111,3 +111,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     kind = docs.schema[id_col].dataType.simpleString()
     return measured.mapInArrow(score, f"`{id_col}` {kind}, score double")
+
+
+def keep_quality(docs: DataFrame, forest: Forest, least: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, in one pass and without a shuffle."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [text_statistics(data, offsets) for _, _, data, offsets in text_chunks(batch.column(at))]
+            if parts:
+                yield batch.filter(pa.array(forest.predict(np.concatenate(parts).astype(np.float32).astype(np.float64)) >= least))
+
+    at = docs.columns.index(text_col)
+    return docs.mapInArrow(select, docs.schema)
