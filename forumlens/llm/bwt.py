@@ -1,10 +1,12 @@
 """Burrows-Wheeler transforms of shards, merged without sorting suffixes again.
 
 A shard's strings end with a mark and count as rings, so every position has a
-place in the order of what follows it.  The merge starts with the shards' rows
-one after another and refines this interleaving: dealing the rows out by the
-symbols before them orders them by that many more symbols.  Rows that have not
-been told apart after ``depth`` symbols share a prefix of that length.
+row in the order of what follows it, and a predecessor row two symbols back.
+The merge starts with the shards' rows one after another and refines this
+interleaving: dealing the predecessors out by the two symbols they add orders
+them by that many more.  Rows that have not been told apart after ``depth``
+symbols share a prefix of that length; a row that is alone has no repeats, and
+neither have its predecessors, so both leave the merge.
 """
 
 from __future__ import annotations
@@ -18,11 +20,13 @@ END = 255  # never a byte of UTF-8
 
 @dataclass
 class Transform:
-    """Positions in order, and the one and two symbols before each."""
+    """By row: its position, the one and two symbols before it, and the rows there."""
 
     order: np.ndarray
     last: np.ndarray
     last_two: np.ndarray
+    back: np.ndarray
+    back_two: np.ndarray
 
 
 def transform(data: np.ndarray, offsets: np.ndarray) -> Transform:
@@ -30,39 +34,58 @@ def transform(data: np.ndarray, offsets: np.ndarray) -> Transform:
     lengths = np.diff(offsets)
     first, length = np.repeat(offsets[:-1], lengths), np.repeat(lengths, lengths)
     place = np.arange(len(data)) - first
-    name, depth = data.astype(np.int64), 1
-    while depth < lengths.max(initial=1):
-        ahead = name[first + (place + depth) % length]
-        name = np.unique(name << 32 | ahead, return_inverse=True)[1]
+
+    def ring(step: int) -> np.ndarray:
+        return first + (place + step) % length
+
+    # Names of equal prefixes, of 8 symbols at first and then twice as many.
+    after = ring(1)
+    name = data.astype(np.uint64)
+    at = after
+    for _ in range(7):
+        name = name << np.uint64(8) | data[at]
+        at = after[at]
+    depth = 8
+    names, name = np.unique(name, return_inverse=True)
+    while depth < lengths.max(initial=1) and len(names) < len(data):
+        names, name = np.unique(name << 32 | name[ring(depth)], return_inverse=True)
         depth *= 2
     order = np.argsort(name, kind="stable")
-    before = data[first + (place - 1) % length]
-    two = data[first + (place - 2) % length].astype(np.uint16) << 8 | before
-    return Transform(order, before[order].astype(np.uint16), two[order])
+    row = np.empty_like(order)
+    row[order] = np.arange(len(order))
+    before, two = ring(-1), ring(-2)
+    last = data[before].astype(np.uint16)
+    return Transform(order, last[order], (data[two].astype(np.uint16) << 8 | last)[order], row[before][order], row[two][order])
 
 
 def merge(shards: list[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """(shard of each row, number of its interval) in merged order.
+    """(row, number of its interval) in merged order, of rows that repeat.
 
-    Rows of an interval share their first ``depth`` symbols; each step orders
-    them by two more, the first by one if ``depth`` is odd.
+    Rows count on from shard to shard.  Those of an interval share their first
+    ``depth`` symbols; each step adds two, the first one if ``depth`` is odd.
     """
-    shard = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.order) for s in shards])
-    interval = np.zeros(len(shard), np.int32)
+    starts = np.cumsum([0] + [len(s.order) for s in shards])
     last, last_two = (np.concatenate([getattr(s, name) for s in shards]) for name in ("last", "last_two"))
+    back, back_two = (np.concatenate([getattr(s, name) + at for s, at in zip(shards, starts)]).astype(np.int32) for name in ("back", "back_two"))
+    row, interval = np.arange(starts[-1], dtype=np.int32), np.zeros(starts[-1], np.int32)
     for step in range((depth + 1) // 2):
-        symbols = np.empty(len(shard), np.uint16)
-        symbols[np.argsort(shard, kind="stable")] = last if step == 0 and depth % 2 else last_two
-        dealt = np.argsort(symbols, kind="stable")
-        shard, interval, symbols = shard[dealt], interval[dealt], symbols[dealt]
-        new = (symbols[1:] != symbols[:-1]) | (interval[1:] != interval[:-1])
-        interval[0], interval[1:] = 0, np.cumsum(new)
-    return shard, interval
+        symbols, before = (last, back) if step == 0 and depth % 2 else (last_two, back_two)
+        added = symbols[row]
+        dealt = np.argsort(added, kind="stable")
+        row, interval, added = before[row[dealt]], interval[dealt], added[dealt]
+        new = np.ones(len(row) + 1, bool)
+        new[1:-1] = (added[1:] != added[:-1]) | (interval[1:] != interval[:-1])
+        shared = ~(new[:-1] & new[1:])
+        row, interval = row[shared], np.cumsum(new[:-1][shared], dtype=np.int32)
+    return row, interval
 
 
 def common_prefixes(data: np.ndarray, offsets: np.ndarray, depth: int, shard_of: np.ndarray) -> np.ndarray:
     """A number for each position of several distinct strings: equal where the
-    next ``depth`` bytes are.  ``shard_of`` puts each string into a shard."""
+    next ``depth`` bytes are, and 0 where these don't repeat.
+
+    ``shard_of`` puts each string into a shard.
+    """
     lengths = np.diff(offsets)
     names = np.zeros(len(data), np.int64)
     shards, places = [], []
@@ -77,9 +100,8 @@ def common_prefixes(data: np.ndarray, offsets: np.ndarray, depth: int, shard_of:
         marked[inside] = data[source[inside]]
         shards.append(transform(marked, ends))
         places.append(np.where(inside, source, -1)[shards[-1].order])
-    shard, interval = merge(shards, depth)
-    where = np.empty(len(shard), np.int64)
-    where[np.argsort(shard, kind="stable")] = np.concatenate(places)
+    row, interval = merge(shards, depth)
+    where = np.concatenate(places)[row]
     real = where >= 0
     names[where[real]] = interval[real]
     return names

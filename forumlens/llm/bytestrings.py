@@ -34,8 +34,7 @@ def repeated_strings(docs: DataFrame, width: int = STRING_BYTES, id_col: str = "
     def classes(data: np.ndarray, offsets: np.ndarray, group: np.ndarray) -> np.ndarray:
         return common_prefixes(data, offsets, width, np.arange(len(group)) % SHARDS)
 
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
-    return repeated_spans(source, Kind(byte_tokens, width, max(1, width // 4), within=True), classes)
+    return repeated_spans(docs, Kind(byte_tokens, width, max(1, width // 4), within=True), classes, id_col, text_col)
 
 
 def cut_repeats(docs: DataFrame, width: int = STRING_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

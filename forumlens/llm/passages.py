@@ -155,18 +155,27 @@ def _slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(flat)]).cast(pa.binary())
 
 
-def repeated_spans(docs: DataFrame, kind: Kind, classes: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """(id, spans): the token ranges of ``docs`` (id, text) that repeat earlier ones.
+def repeated_spans(docs: DataFrame, kind: Kind, classes: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, spans): the token ranges of ``docs`` that repeat earlier ones.
+
+    Texts are joined to their keys by an outer join of the two columns alone.
+    A caller that joins the spans to the same columns in the same way moves the
+    texts only once, since Spark then reuses the exchange.
 
     ``classes(data, offsets, group)`` names the windows of several stretches,
     given as bytes with the number of the key that each is filed under: equal
-    names for equal windows of one key.  It returns a name for each token
-    position; only those where a window starts are used.
+    names for equal windows of one key, 0 for those known not to repeat.  It
+    returns a name for each token position; only those where a window starts
+    are used.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
+            if not batch.num_rows:
+                continue
             ids = batch.column(0).to_numpy()
             keys = np.unique(batch.column(2).flatten().to_numpy().view(np.uint64))
             for row, _, data, offsets in text_chunks(batch.column(1)):
@@ -210,17 +219,20 @@ def repeated_spans(docs: DataFrame, kind: Kind, classes: Callable[[np.ndarray, n
             first = kind.tokens(data, offsets).first[:-1]
             step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
             name = classes(data, offsets, np.cumsum(np.append(0, key[1:] != key[:-1])))[np.repeat(first, windows) + step]
-            doc, at = np.repeat(owner, windows), np.repeat(start, windows) + step
+            may = name > 0
+            name, doc, at = name[may], np.repeat(owner, windows)[may], (np.repeat(start, windows) + step)[may]
             order = np.lexsort((at, doc, name))
-            new = np.append(True, name[order][1:] != name[order][:-1])
+            new = np.ones(len(order), bool)
+            new[1:] = name[order][1:] != name[order][:-1]
             earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
             later = doc[order] != doc[earliest]
             if kind.within:
                 later |= at[order] != at[earliest]
             yield _spans(doc[order][later], at[order][later], np.ones(later.sum(), np.int64), kind.width)
 
-    keyed = _repeated_keys(docs, kind, parts)
-    asked = docs.join(keyed, "id").select("id", "text", "keys").mapInArrow(
+    texts = docs.select(id_col, text_col)
+    keyed = _repeated_keys(texts.dropna().select(F.col(id_col).cast("long"), text_col), kind, parts)
+    asked = texts.join(keyed, F.col(id_col) == F.col("id"), "left").select("id", text_col, "keys").mapInArrow(
         cut, "key long, id long, start long, windows long, again boolean, content binary")
     spans = asked.repartition(parts, "key").sortWithinPartitions("key").mapInArrow(compare, "id long, start long, end long")
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -31,14 +31,14 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def subtree_nodes(words: np.ndarray, prefix: np.ndarray, depth: int) -> np.ndarray:
-    """The node at ``depth`` above each suffix, given words and prefix group by position."""
+    """The node (from 1) at ``depth`` above each suffix, given words and prefix group by position."""
     node = np.unique(words, return_inverse=True)[1]
     have = 1
     while have < depth:
         step = min(have, depth - have)
         node = _pair(node, np.append(node[step:], np.zeros(step, node.dtype)))
         have += step
-    return _pair(node, prefix)
+    return _pair(node, prefix) + 1
 
 
 def repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -52,8 +52,7 @@ def repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, id_col: str =
         tokens = word_tokens(data, offsets)
         return subtree_nodes(tokens.values, np.repeat(group, np.diff(tokens.first)), width)
 
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
-    return repeated_spans(source, Kind(word_tokens, width, min(4, width), within=False), classes)
+    return repeated_spans(docs, Kind(word_tokens, width, min(4, width), within=False), classes, id_col, text_col)
 
 
 def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
