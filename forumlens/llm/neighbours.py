@@ -20,7 +20,9 @@ from forumlens.llm.vector_tree import VectorTree
 from forumlens.session import checkpoint_root
 
 # Vectors that the tree is fitted on, at most, and those of them in a leaf.
-SAMPLE_ROWS, SAMPLE_LEAF_ROWS = 50_000, 100
+SAMPLE_ROWS, SAMPLE_LEAF_ROWS = 30_000, 200
+# Vectors of the sample that bound how far a query's neighbours can be.
+BOUND_ROWS = 5_000
 # Queries whose true neighbours are found to calibrate the search, and the share to reach.
 CALIBRATION_QUERIES, RECALL = 200, 0.97
 # Rows of a leaf, and queries to it, that are compared in one task.
@@ -95,8 +97,9 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 10, id_col: s
                          F.coalesce(is_query, F.lit(False)).alias("is_query"))
     length = plain.agg(F.mode(F.size("vector"))).first()[0]
     plain = plain.where(F.size("vector") == F.lit(length or 0))
-    sample = plain.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select(F.col("vector").cast("array<float>")).toArrow()
+    sample = plain.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("id", "vector").toArrow()
     points = _matrix(sample["vector"].combine_chunks())
+    near_points, near_ids = points[:BOUND_ROWS].copy(), sample["id"].to_numpy()[:BOUND_ROWS]
     tree = VectorTree.fit(points, SAMPLE_LEAF_ROWS)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +116,20 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 10, id_col: s
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [tree.visit(v, visits, k + 1, sizes) for v in _matrix(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))], names=["id", "vector", "leaves"])
+            vectors = _matrix(batch.column(1))
+            found = [tree.visit(v, visits, k + 1, sizes) for v in vectors]
+            # Some near rows of the sample: no neighbour is farther than the last of k.
+            q, at, score = _nearest_rows(vectors, batch.column(0).to_numpy(), near_points, near_ids, k)
+            known = [[{"id": int(near_ids[i]), "score": d} for i, d in zip(at[q == n], score[q == n])] for n in range(len(vectors))]
+            bound = [x[-1]["score"] if len(x) == k else np.inf for x in known]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(found, pa.list_(pa.int32())), pa.array(bound, pa.float64()), pa.array(known, near_type)],
+                names=["id", "vector", "leaves", "bound", "known"])
 
-    visiting = queries.mapInArrow(visit, "id long, vector array<double>, leaves array<int>").select("id", "vector", F.explode("leaves").alias("leaf"))
+    near_type = pa.list_(pa.struct([("id", pa.int64()), ("score", pa.float64())]))
+    searches = queries.mapInArrow(
+        visit, "id long, vector array<double>, leaves array<int>, bound double, known array<struct<id:long,score:double>>").checkpoint()
+    visiting = searches.select("id", "vector", "bound", F.explode("leaves").alias("leaf"))
     asked = np.zeros(tree.leaves, np.int64)
     for row in visiting.groupBy("leaf").count().collect():
         asked[row["leaf"]] = row["count"]
@@ -130,7 +143,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 10, id_col: s
             df.join(F.broadcast(blocks), "leaf")
             .withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-            .select("leaf", "row", "query", "id", "vector")
+            .drop("row_blocks", "query_blocks")
         )
 
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -138,9 +151,12 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 10, id_col: s
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
         ids, query_ids = held["id"].to_numpy(), asking["id"].to_numpy()
         q, at, score = _nearest_rows(np.stack(asking["vector"]), query_ids, np.stack(held["vector"]), ids, k)
-        return pd.DataFrame({"query_id": query_ids[q], "id": ids[at], "score": score})
+        near = score <= asking["bound"].to_numpy()[q]
+        return pd.DataFrame({"query_id": query_ids[q][near], "id": ids[at][near], "score": score[near]})
 
     key = ["leaf", "row", "query"]
     found = dealt(visiting, "query", "row").groupBy(key).cogroup(
         dealt(index.select("id", "leaf", "vector"), "row", "query").groupBy(key)).applyInPandas(compare, "query_id long, id long, score double")
+    known = searches.select(F.col("id").alias("query_id"), F.inline("known"))
+    found = found.unionByName(known).groupBy("query_id", "id").agg(F.min("score").alias("score"))
     return _first(found, k).select("query_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias(id_col), "score")

@@ -43,29 +43,21 @@ class VectorTree:
         """
         tree, random = VectorTree(), np.random.default_rng(seed)
 
-        def grow(rows: np.ndarray, root: bool = False) -> int:
+        def grow(rows: np.ndarray) -> int:
+            centres, near = rows[:1], np.zeros(len(rows), np.int64)
             if len(rows) > leaf_rows:
                 centres, near = _k_means(rows, min(BRANCHES, len(rows)), random)
-            if len(rows) <= leaf_rows or len(np.unique(near)) < 2:
-                if not root:
-                    tree.leaves += 1
-                    return -tree.leaves
-                centres, near = np.zeros((1, x.shape[1])), np.zeros(len(rows), np.int64)
-                leaf_only = True
-            else:
-                leaf_only = False
+            if len(np.unique(near)) < 2 and tree.centres:
+                tree.leaves += 1
+                return -tree.leaves
             node = len(tree.centres)
             tree.centres.append(centres)
             tree.children.append(np.zeros(len(centres), np.int64))
             for c in range(len(centres)):
-                if leaf_only:
-                    tree.leaves += 1
-                    tree.children[node][c] = -tree.leaves
-                else:
-                    tree.children[node][c] = grow(rows[near == c])
+                tree.children[node][c] = grow(rows[near == c])
             return node
 
-        grow(x, root=True)
+        grow(x if len(x) else np.zeros((1, 1)))
         return tree
 
     def leaf_of(self, x: np.ndarray) -> np.ndarray:
