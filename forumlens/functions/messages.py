@@ -29,9 +29,15 @@ def json_field(parsed: Column, key: str, fallback_key: str | None = None) -> Col
 
 def parse_object(value: Column) -> Column:
     """Parse UTF-8 JSON bytes or text into ``map<string,string>``; unreadable,
-    empty or null input gives null (permissive mode never fails a row)."""
-    text = value.cast("string")
-    return F.from_json(text, "map<string,string>", {"mode": "PERMISSIVE"})
+    empty or null input gives null (permissive mode never fails a row).
+
+    The parser stops after the first value.  Read as the only entry of an
+    array, a text with anything after its object is unreadable, as it should be.
+    """
+    text = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    parsed = F.from_json(text, "array<map<string,string>>", options)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def split_pieces(value: Column, delimiter: str) -> Column:

@@ -37,7 +37,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def reachable(seeds: DataFrame, links: DataFrame, hops_per_round: int = 8, max_rounds: int = 10_000,
+def reachable(seeds: DataFrame, links: DataFrame, hops_per_round: int = 8,
               compact_every: int = 8) -> DataFrame:
     """(url, depth) of every url reachable from ``seeds`` over ``links``
     (src_url, dst_url), with the smallest number of links needed.
@@ -55,7 +55,7 @@ def reachable(seeds: DataFrame, links: DataFrame, hops_per_round: int = 8, max_r
     visited = parts[0]
     frontier = visited
     base = 0
-    for _ in range(max_rounds):
+    while True:
         level = frontier.select("url")
         known = visited.select("url")
         found = []
@@ -83,8 +83,6 @@ def reachable(seeds: DataFrame, links: DataFrame, hops_per_round: int = 8, max_r
         frontier = new.where(F.col("depth") == base)
         if frontier.isEmpty():
             break
-    else:
-        raise RuntimeError("crawl did not finish")
     return visited
 
 

@@ -213,14 +213,31 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def sampled_triangle_estimate(edges: DataFrame, keep: float, seed: int = 11) -> DataFrame:
-    """One row ``triangles_est``: edge-sampling estimate (Tsourakakis et al.,
-    "DOULION", KDD 2009).  Each simple edge is kept with probability ``keep``
-    (a seeded hash, so a run is repeatable); sampled triangles are scaled by
-    ``keep**-3``.  ``keep = 1`` counts exactly."""
-    simple = simple_edges(edges)
-    if keep < 1.0:
-        u = (F.pmod(F.xxhash64("src", "dst", F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0))
-        simple = simple.where(u < F.lit(keep))
-    tri = triangles(simple)
-    return tri.agg((F.count(F.lit(1)) / F.lit(keep ** 3)).cast("double").alias("triangles_est"))
+def sampled_triangle_estimate(edges: DataFrame, draws: int = 100_000, seed: int = 11) -> DataFrame:
+    """One row ``triangles_est``: the share of sampled wedges that close, times
+    the number of wedges (Seshadhri et al., SDM 2013).
+
+    With edges pointing to the higher (degree, id), every triangle has one
+    wedge at its lowest corner.  About ``draws`` wedges are drawn, spread over
+    the vertices by how many each has; seeded hashes make a run repeatable.
+    """
+    checkpoint_root(edges.sparkSession)
+    simple = simple_edges(edges).checkpoint()
+    out = oriented_edges(simple, degrees(simple)).groupBy("a").agg(F.sort_array(F.collect_list("b")).alias("ends"))
+    hubs = out.withColumn("d", F.size("ends").cast("long")).where("d > 1").withColumn("wedges", F.expr("d * (d - 1) div 2")).checkpoint()
+    total = hubs.agg(F.coalesce(F.sum("wedges"), F.lit(0))).first()[0]
+
+    def chance(number: int) -> F.Column:
+        return F.pmod(F.xxhash64("a", "draw", F.lit(seed), F.lit(number)), F.lit(1 << 30)) / float(1 << 30)
+
+    share = F.floor(F.col("wedges") * draws / F.lit(float(max(total, 1))) + chance(0)).cast("int")
+    drawn = (
+        hubs.withColumn("draw", F.lit(0)).withColumn("times", share).where("times > 0")
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "times")))
+        .withColumn("i", F.floor(chance(1) * F.col("d")).cast("int"))
+        .withColumn("j", F.pmod(F.col("i") + 1 + F.floor(chance(2) * (F.col("d") - 1)), F.col("d")).cast("int"))
+        .select(F.get("ends", F.col("i")).alias("x"), F.get("ends", F.col("j")).alias("y"))
+    )
+    closing = simple.distinct().withColumn("closes", F.lit(1))
+    found = drawn.select(F.greatest("x", "y").alias("src"), F.least("x", "y").alias("dst")).join(closing, ["src", "dst"], "left")
+    return found.agg((F.coalesce(F.avg(F.coalesce("closes", F.lit(0))), F.lit(0.0)) * float(total)).alias("triangles_est"))

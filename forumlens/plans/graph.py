@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forumlens.functions.dates import utc_date
 from forumlens.functions.text import content_words
 from forumlens.operators import graph
+from forumlens.operators.clean import clean_author
 from forumlens.operators.keywords import term_frequencies, top_keywords
 from forumlens.operators.ranking import top_k_per_group
 from forumlens.operators.sizing import maybe_broadcast
@@ -256,21 +257,10 @@ def approx_topic_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01)
     )
 
 
-def approx_triangle_total(spark: SparkSession, tables_dir: str, keep: float | None = None,
-                          seed: int = 11) -> DataFrame:
-    """(triangles_est): estimated number of distinct triangles.
-
-    With ``keep`` unset the edge sampling rate follows the edge count m:
-    graphs up to 50,000 simple edges are counted exactly, larger ones keep
-    each edge with probability sqrt(50,000 / m) (at least 2 %).  On the
-    sf0.1-sized graph (191,488 edges) a rate of 0.3-0.5 stays within 2.5 % of
-    the exact count.
-    """
-    g = _author_graph(spark, tables_dir)
-    if keep is None:
-        m = graph.simple_edges(g.edges).count()
-        keep = 1.0 if m <= 50_000 else max(0.02, (50_000 / m) ** 0.5)
-    return graph.sampled_triangle_estimate(g.edges, keep, seed)
+def approx_triangle_total(spark: SparkSession, tables_dir: str, draws: int = 100_000, seed: int = 11) -> DataFrame:
+    """(triangles_est): estimated number of distinct triangles, from ``draws``
+    sampled pairs of neighbours whatever the size of the graph."""
+    return graph.sampled_triangle_estimate(_author_graph(spark, tables_dir).edges, draws, seed)
 
 
 def community_graph_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -318,7 +308,8 @@ FROM c JOIN t USING (id) LEFT JOIN d USING (id)
 
 COMMUNITY_TRENDS_SQL = f"""
 WITH c AS ({AUTHOR_COMPONENTS_SQL})
-SELECT c.component, CAST(x.ts AS DATE) AS day, count(*) AS posts, count(DISTINCT x.author) AS authors
+SELECT c.component, CAST(x.ts AS DATE) AS day, count(*) AS posts,
+       count(DISTINCT CASE WHEN x.author NOT IN ('', 'Null') THEN x.author END) AS authors
 FROM ({COMPLETE_SQL}) x JOIN c USING (author)
 WHERE x.ts IS NOT NULL
 GROUP BY 1, 2
@@ -327,12 +318,12 @@ GROUP BY 1, 2
 
 def community_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author community and UTC day: complete posts and distinct authors
-    posting, to see which communities grow or fade (posts without a time
-    are left out)."""
+    posting, to see which communities grow or fade.  Posts without a time are
+    left out; placeholder authors count as posts, not as authors."""
     posts = table(spark, tables_dir, "forum_posts").select("topic", "author", "content", "ts")
     g = AuthorGraph(posts)
     owner = maybe_broadcast(g.components().select("author", "component"))
     timed = graph.complete_posts(posts).where(F.col("ts").isNotNull()).select("author", "ts").join(owner, "author")
     return timed.groupBy("component", utc_date(F.col("ts")).alias("day")).agg(
-        F.count(F.lit(1)).alias("posts"), F.count_distinct("author").alias("authors")
+        F.count(F.lit(1)).alias("posts"), F.count_distinct(clean_author(F.col("author"))).alias("authors")
     )

@@ -16,50 +16,47 @@ from forumlens.session import work_dir
 
 
 def _extract(spark: SparkSession, tables_dir: str, profile: str, errors_to: str | None = None) -> DataFrame:
+    """The items of a profile; pages that can't be read go to ``errors_to``."""
     items, errors = extract(table(spark, tables_dir, "forum_pages"), profile)
-    if errors_to is not None:
-        errors.write.mode("append").parquet(errors_to)
+    errors.write.mode("append").parquet(errors_to or work_dir(spark, "page_errors"))
     return items
 
 
 def thread_posts_from_pages(spark: SparkSession, tables_dir: str, errors_to: str | None = None) -> DataFrame:
     """(page_id, position, topic, author, content) of techforum thread pages;
     missing, cut-off or unreadable pages are written to ``errors_to``."""
-    errors_to = errors_to or work_dir(spark, "page_errors")
     return _extract(spark, tables_dir, "thread", errors_to)
 
 
 def member_posts_from_pages(spark: SparkSession, tables_dir: str, errors_to: str | None = None) -> DataFrame:
     """(page_id, position, topic, author, joined_date) of techforum thread pages."""
-    errors_to = errors_to or work_dir(spark, "page_errors")
     return _extract(spark, tables_dir, "members", errors_to)
 
 
 def raw_thread_posts_from_pages(spark: SparkSession, tables_dir: str, errors_to: str | None = None) -> DataFrame:
     """Posts by the early layout rules: exact post class, styled-name fallback,
     post texts concatenated without separator."""
-    errors_to = errors_to or work_dir(spark, "page_errors")
     return _extract(spark, tables_dir, "raw", errors_to)
 
 
-def board_topics_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def board_topics_from_pages(spark: SparkSession, tables_dir: str, errors_to: str | None = None) -> DataFrame:
     """(page_id, position, topic, url) of parents-board listing pages."""
-    return _extract(spark, tables_dir, "board_topics")
+    return _extract(spark, tables_dir, "board_topics", errors_to)
 
 
-def board_posts_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def board_posts_from_pages(spark: SparkSession, tables_dir: str, errors_to: str | None = None) -> DataFrame:
     """(page_id, position, author, content) of parents-board thread pages."""
-    return _extract(spark, tables_dir, "board_posts")
+    return _extract(spark, tables_dir, "board_posts", errors_to)
 
 
-def thread_links_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def thread_links_from_pages(spark: SparkSession, tables_dir: str, errors_to: str | None = None) -> DataFrame:
     """(page_id, position, src_url, dst_url): absolute thread links of listings."""
-    return _extract(spark, tables_dir, "links")
+    return _extract(spark, tables_dir, "links", errors_to)
 
 
-def next_page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+def next_page_links(spark: SparkSession, tables_dir: str, errors_to: str | None = None) -> DataFrame:
     """(page_id, src_url, dst_url): the next-page link of each page."""
-    return _extract(spark, tables_dir, "next").select("page_id", "src_url", "dst_url")
+    return _extract(spark, tables_dir, "next", errors_to).select("page_id", "src_url", "dst_url")
 
 
 def crawl_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +134,7 @@ def crawl_board_collection(spark: SparkSession, tables_dir: str, out: str | None
     topics = _extract(spark, tables_dir, "board_topics", out + "/page_errors").select(
         "page_id", F.lit("topic").alias("kind"), "position", "topic", null.alias("author"), null.alias("content")
     )
-    posts = _extract(spark, tables_dir, "board_posts").select(
+    posts = _extract(spark, tables_dir, "board_posts", out + "/post_page_errors").select(
         "page_id", F.lit("post").alias("kind"), "position", null.alias("topic"), "author", "content"
     )
     items = topics.unionByName(posts).checkpoint(eager=True)

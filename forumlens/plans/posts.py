@@ -166,7 +166,8 @@ def anomalous_authors(spark: SparkSession, tables_dir: str, threshold: float = 3
     any score exceeds ``threshold``.  Returns author, the four measures, the
     largest score and the measure behind it.
     """
-    posts = clean.drop_incomplete(table(spark, tables_dir, "forum_posts").select("topic", "author", "content"))
+    posts = clean.drop_incomplete(table(spark, tables_dir, "forum_posts").select(
+        "topic", clean.clean_author(F.col("author")).alias("author"), "content"))
     per_topic = posts.groupBy("author", "topic").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("content")).alias("chars"))
     per_author = per_topic.groupBy("author").agg(
         F.sum("n").alias("posts"),
@@ -202,7 +203,8 @@ LATEST_POST_VERSIONS_SQL = """
 SELECT post_id, topic, author, content, joined_date, ts, thread_url, crawled_at, versions FROM (
   SELECT *, count(*) OVER (PARTITION BY post_id) AS versions,
          row_number() OVER (PARTITION BY post_id ORDER BY crawled_at DESC, content DESC NULLS LAST, topic DESC NULLS LAST,
-                            author DESC NULLS LAST, thread_url DESC) AS pick
+                            author DESC NULLS LAST, thread_url DESC, joined_date DESC NULLS LAST,
+                            ts DESC NULLS LAST) AS pick
   FROM forum_posts WHERE post_id IS NOT NULL
 ) v WHERE pick = 1
 """
@@ -227,6 +229,7 @@ def latest_versions(posts: DataFrame) -> DataFrame:
         F.col("crawled_at"), F.col("content").isNotNull().alias("c0"), F.col("content"),
         F.col("topic").isNotNull().alias("t0"), F.col("topic"),
         F.col("author").isNotNull().alias("a0"), F.col("author"), F.col("thread_url"),
+        F.col("joined_date"), F.col("ts"),
     )
     latest = posts.groupBy("post_id").agg(
         F.max_by(F.struct(*cols), key).alias("_v"), F.count(F.lit(1)).alias("versions")
@@ -238,7 +241,7 @@ AUTHOR_FIRST_SEEN_SQL = """
 SELECT author, min(ts) AS first_post, max(ts) AS last_post,
        count(DISTINCT CAST(ts AS DATE)) AS active_days, count(*) AS posts
 FROM forum_posts
-WHERE topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL AND ts IS NOT NULL
+WHERE topic IS NOT NULL AND author NOT IN ('', 'Null') AND content IS NOT NULL AND ts IS NOT NULL
 GROUP BY author
 """
 
@@ -246,8 +249,10 @@ GROUP BY author
 def author_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author of complete posts with a post time: first and last post
     time, number of distinct UTC days with a post, and posts (repeats
-    counted), to tell newcomers, regulars and lapsed members apart."""
-    posts = clean.drop_incomplete(table(spark, tables_dir, "forum_posts")).where(F.col("ts").isNotNull())
+    counted), to tell newcomers, regulars and lapsed members apart.
+    Placeholder authors are nobody and have no row."""
+    posts = clean.drop_incomplete(table(spark, tables_dir, "forum_posts")).where(
+        F.col("ts").isNotNull() & clean.clean_author(F.col("author")).isNotNull())
     return posts.groupBy("author").agg(
         F.min("ts").alias("first_post"), F.max("ts").alias("last_post"),
         F.count_distinct(utc_date(F.col("ts"))).alias("active_days"), F.count(F.lit(1)).alias("posts"),

@@ -90,17 +90,26 @@ FROM c WHERE reason IS NULL
 """
 
 
+def _stored(spark: SparkSession, tables_dir: str, store: str, name: str) -> DataFrame:
+    """A table of the serving store, which starts as the input table."""
+    if st.current_path(spark, store, name) is None:
+        st.publish_version(table(spark, tables_dir, name), store, name)
+    return st.read_current(spark, store, name)
+
+
 def accept_submissions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Validate submitted posts; append accepted ones with new ids to the post
-    table of ``store`` and write the rejected ones with their reason."""
+    """Validate submitted posts; append accepted ones to the post table of
+    ``store``, with ids after its largest, and write the rejected ones with
+    their reason."""
     store = store or work_dir(spark, "accept_submissions")
-    posts = table(spark, tables_dir, "topic_posts")
+    posts = _stored(spark, tables_dir, store, "topic_posts")
     checked = serving.check_submissions(
-        table(spark, tables_dir, "post_submissions"), table(spark, tables_dir, "forum_users"),
-        table(spark, tables_dir, "forum_topics"),
+        table(spark, tables_dir, "post_submissions"), _stored(spark, tables_dir, store, "forum_users"),
+        _stored(spark, tables_dir, store, "forum_topics"),
     ).checkpoint(eager=True)
     accepted = serving.accept(checked, posts.select(F.max("post_id")).scalar()).checkpoint(eager=True)
-    st.write_table(accepted.select("post_id", "content", "topic_id", "user_id"), store, "topic_posts", mode="append")
+    accepted.select("post_id", "content", "topic_id", "user_id").write.mode("append").parquet(
+        st.current_path(spark, store, "topic_posts"))
     st.write_table(checked.where(F.col("reject_reason").isNotNull()), store, "rejected_submissions", mode="append")
     return accepted
 
@@ -113,17 +122,17 @@ WHERE user_id NOT IN (SELECT user_id FROM removals WHERE user_id IS NOT NULL)
 
 
 def cascade_removals(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Delete removed users and topics and every post belonging to them; the
-    three cleaned tables are written to ``store``."""
+    """Delete removed users and topics and every post belonging to them from
+    the tables of ``store``; readers see each old or new table whole."""
     store = store or work_dir(spark, "cascade_removals")
     removals = table(spark, tables_dir, "removals")
-    users = table(spark, tables_dir, "forum_users").join(serving.removed_ids(removals, "user_id"), "user_id", "left_anti")
-    topics = table(spark, tables_dir, "forum_topics").join(serving.removed_ids(removals, "topic_id"), "topic_id", "left_anti")
-    posts = serving.cascade_delete(table(spark, tables_dir, "topic_posts"), removals)
-    st.write_table(users, store, "forum_users")
-    st.write_table(topics, store, "forum_topics")
-    path = st.write_table(posts.select("post_id", "content", "topic_id", "user_id"), store, "topic_posts")
-    return spark.read.parquet(path)
+    users = _stored(spark, tables_dir, store, "forum_users").join(serving.removed_ids(removals, "user_id"), "user_id", "left_anti")
+    topics = _stored(spark, tables_dir, store, "forum_topics").join(serving.removed_ids(removals, "topic_id"), "topic_id", "left_anti")
+    posts = serving.cascade_delete(_stored(spark, tables_dir, store, "topic_posts"), removals)
+    st.publish_version(users, store, "forum_users")
+    st.publish_version(topics, store, "forum_topics")
+    st.publish_version(posts.select("post_id", "content", "topic_id", "user_id"), store, "topic_posts")
+    return st.read_current(spark, store, "topic_posts")
 
 
 USER_POST_COUNTS_SQL = """
@@ -136,11 +145,60 @@ def user_post_counts(spark: SparkSession, tables_dir: str, store: str | None = N
     """Per-user post counts, published to ``store`` as a new version that
     replaces the previous one for readers all at once."""
     store = store or work_dir(spark, "user_post_counts")
-    counts = serving.post_counts(table(spark, tables_dir, "forum_users"), table(spark, tables_dir, "topic_posts"))
+    counts = serving.post_counts(_stored(spark, tables_dir, store, "forum_users"), _stored(spark, tables_dir, store, "topic_posts"))
     st.publish_version(counts, store, "post_count")
     return st.read_current(spark, store, "post_count")
 
 
+POST_COUNT_CHART_SQL = f"""
+SELECT coalesce(list(user_name ORDER BY user_id), []) AS labels, coalesce(list(post_count ORDER BY user_id), []) AS data
+FROM ({USER_POST_COUNTS_SQL}) c
+"""
+
+
+def post_count_chart(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The stored post counts as the chart's two aligned arrays, labels and
+    data, by user id.  The chart shows every user, so one row holds them all."""
+    store = store or work_dir(spark, "post_count_chart")
+    counts = user_post_counts(spark, tables_dir, store)
+    rows = F.sort_array(F.collect_list(F.struct("user_id", "user_name", "post_count")))
+    return counts.agg(rows.alias("rows")).select(F.col("rows.user_name").alias("labels"), F.col("rows.post_count").alias("data"))
+
+
+ENTITY_FIELDS = {
+    "user": ("forum_users", {"id": "user_id", "name": "name"}),
+    "topic": ("forum_topics", {"id": "topic_id", "name": "name"}),
+    "post": ("topic_posts", {"id": "post_id", "content": "content", "user": "user_id", "topic": "topic_id"}),
+}
+
+
+def list_entities(spark: SparkSession, tables_dir: str, entity: str, fields: list[str]) -> DataFrame:
+    """All users, topics or posts with the chosen ``fields``; unknown names are errors."""
+    if entity not in ENTITY_FIELDS:
+        raise ValueError(f"unknown entity: {entity}")
+    name, known = ENTITY_FIELDS[entity]
+    if unknown := [f for f in fields if f not in known]:
+        raise ValueError(f"unknown fields of {entity}: {', '.join(unknown)}")
+    return table(spark, tables_dir, name).select(*(F.col(known[f]).alias(f) for f in fields))
+
+
+ENTITY_LISTING_SQL = """
+SELECT 'user' AS entity, user_id AS id, name, CAST(NULL AS BIGINT) AS user_id, CAST(NULL AS BIGINT) AS topic_id FROM forum_users
+UNION ALL SELECT 'topic', topic_id, name, NULL, NULL FROM forum_topics
+UNION ALL SELECT 'post', post_id, NULL, user_id, topic_id FROM topic_posts
+"""
+
+
+def entity_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users and topics by id and name, and posts by id, user and topic, in one table."""
+    asked = {"user": ["id", "name"], "topic": ["id", "name"], "post": ["id", "user", "topic"]}
+    users, topics, posts = (
+        list_entities(spark, tables_dir, e, f).withColumnsRenamed({"user": "user_id", "topic": "topic_id"}).withColumn("entity", F.lit(e))
+        for e, f in asked.items())
+    every = users.unionByName(topics).unionByName(posts, allowMissingColumns=True)
+    return every.select("entity", "id", "name", "user_id", "topic_id")
+
+
 BUILD_ENTITIES_SQL = """
 WITH c AS (SELECT * FROM forum_posts WHERE topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL),
 u AS (SELECT author, row_number() OVER (ORDER BY author) AS user_id FROM (SELECT DISTINCT author FROM c)),

@@ -60,15 +60,23 @@ def publish_version(df: DataFrame, store: str, name: str) -> str:
     return base + "/" + version
 
 
-def read_current(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """The newest published version of a table written by :func:`publish_version`."""
+def current_path(spark: SparkSession, store: str, name: str) -> str | None:
+    """Folder of the newest published version of a table, or None without one."""
     base = table_dir(store, name)
     fs, hpath, _ = _fs(spark, base)
+    if not fs.exists(hpath):
+        return None
     names = [st.getPath().getName() for st in fs.listStatus(hpath)]
     pointers = sorted(n for n in names if n.startswith(POINTER))
-    if not pointers:
+    return base + "/" + pointers[-1][len(POINTER):] if pointers else None
+
+
+def read_current(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """The newest published version of a table written by :func:`publish_version`."""
+    path = current_path(spark, store, name)
+    if path is None:
         raise FileNotFoundError(f"no published version of {name}")
-    return spark.read.parquet(base + "/" + pointers[-1][len(POINTER):])
+    return spark.read.parquet(path)
 
 
 def read_entities(spark: SparkSession, store: str, name: str, fields: list[str] | None = None) -> DataFrame:

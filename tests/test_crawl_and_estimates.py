@@ -118,7 +118,7 @@ def test_sampled_triangle_estimate(spark, sf001):
 
     within = 0
     for seed in range(3):
-        est = sampled_triangle_estimate(g.edges, 0.5, seed=seed).first().triangles_est
+        est = sampled_triangle_estimate(g.edges, seed=seed).first().triangles_est
         within += abs(est - exact) <= 0.10 * exact
     assert within >= 2
     est = gp.approx_triangle_total(spark, sf001).first().triangles_est

@@ -105,4 +105,4 @@ def test_empty_graph(spark):
     assert g.vertices.count() == 0 and g.edges.count() == 0
     s = _component_summary(g.components()).first()
     assert tuple(s) == (0, 0, 0, 0)
-    assert graph.sampled_triangle_estimate(g.edges, 1.0).first().triangles_est == 0.0
+    assert graph.sampled_triangle_estimate(g.edges).first().triangles_est == 0.0
