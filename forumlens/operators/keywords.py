@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.text import content_words, title_token_array
 from forumlens.operators.clean import drop_incomplete, filter_cohort
-from forumlens.operators.ranking import top_k
+from forumlens.operators.ranking import top_k, top_k_per_group
 from forumlens.operators.sizing import maybe_broadcast
+from forumlens.session import checkpoint_root
 
 
 def post_words(posts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
@@ -93,3 +94,21 @@ def approx_top_words(words: DataFrame, k: int = 200, oversample: int = 4,
         F.count(F.lit(1)).cast("double").alias("count_est")
     )
     return counted.orderBy(F.col("count_est").desc(), F.col("word")).limit(k)
+
+
+def topic_keywords(words: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each topic with the highest tf-idf above 0, from one
+    row per word occurrence (topic, word); ties by word.  Scores that differ by
+    rounding only, as 2 * ln(3) and ln(9) do, are ties.
+
+    The occurrences are counted once and checkpointed; all else reads the counts.
+    """
+    checkpoint_root(words.sparkSession)
+    counts = words.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    topics = counts.groupBy("topic").agg(F.sum("count").alias("_total"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_topics"))
+    every = topics.count()
+    scored = counts.join(maybe_broadcast(spread.where(F.col("_topics") < every)), "word").join(maybe_broadcast(topics), "topic")
+    score = F.col("count") / F.col("_total") * F.log(F.lit(every) / F.col("_topics"))
+    ranked = top_k_per_group(scored.withColumn("score", score), ["topic"], [F.round("score", 12).desc(), F.col("word").asc()], k)
+    return ranked.select("topic", "rank", "word", "count", "score")

@@ -132,3 +132,25 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 200) -> Data
     posts = table(spark, tables_dir, "forum_posts").select("topic", "author", "content")
     words = content_words(drop_incomplete(posts), "content", stop_list(spark, tables_dir))
     return keywords.approx_top_words(words, k)
+
+
+TOPIC_KEYWORDS_SQL = f"""
+WITH w AS (
+  SELECT topic, word, count(*) AS count
+  FROM ({POST_WORDS_SQL.replace("SELECT post_id,", "SELECT topic,").replace(
+      "content IS NOT NULL", "topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL")}) p GROUP BY topic, word
+), s AS (
+  SELECT topic, word, count, count / sum(count) OVER (PARTITION BY topic)
+         * ln((SELECT count(DISTINCT topic) FROM w) / count(*) OVER (PARTITION BY word)) AS score FROM w
+)
+SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY round(score, 12) DESC, word) AS INTEGER) AS rank, word, count, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def topic_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(topic, rank, word, count, score): the ten words that set each topic's
+    complete posts apart, by term frequency times inverse topic frequency.
+    Words that every topic has score 0 and are left out."""
+    posts = drop_incomplete(table(spark, tables_dir, "forum_posts")).select("topic", "content")
+    return keywords.topic_keywords(content_words(posts, "content", stop_list(spark, tables_dir), keep=["topic"]))

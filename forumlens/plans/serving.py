@@ -229,16 +229,17 @@ FROM d
 """
 
 
-def documents_to_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def documents_to_rows(docs: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected) from (doc_no, body) JSON documents; the store's ``_id``
-    and unknown keys are dropped, keys match case exactly."""
+    and unknown keys are dropped, keys match case exactly.  The rows also have
+    the columns of ``docs`` that ``keep`` names."""
     parsed = docs.select("doc_no", "body", parse_object(F.col("body")).alias("_m"))
     rows = parsed.where(F.col("_m").isNotNull()).select(
         "doc_no",
         json_field(F.col("_m"), "topic").alias("topic"),
         json_field(F.col("_m"), "author").alias("author"),
         json_field(F.col("_m"), "joinedDate").alias("joined_date"),
-        json_field(F.col("_m"), "content").alias("content"),
+        json_field(F.col("_m"), "content").alias("content"), *keep,
     )
     rejected = parsed.where(F.col("_m").isNull()).select("doc_no", "body")
     return rows, rejected

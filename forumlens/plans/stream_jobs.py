@@ -39,8 +39,7 @@ def archive_post_stream(spark: SparkSession, tables_dir: str, out: str | None =
 
 def _run_leaderboard(spark: SparkSession, tables_dir: str, out: str) -> str:
     sink = out + "/leaderboard"
-    q = jobs.leaderboard(_messages(spark, tables_dir), sink, out + "/checkpoint", available_now=True)
-    q.awaitTermination()
+    jobs.run_one_trigger(jobs.leaderboard(_messages(spark, tables_dir), sink, out + "/checkpoint", trigger="1 minute"))
     return sink
 
 
@@ -54,8 +53,9 @@ ORDER BY window_start DESC, count DESC, author LIMIT 10
 
 
 def live_author_leaderboard(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Run the leaderboard job to completion and return its last emission:
-    rank, window_start, window_end, author, count."""
+    """Run the leaderboard job on its one-minute trigger until it has published
+    what the log holds, and return its last emission: rank, window_start,
+    window_end, author, count."""
     out = out or work_dir(spark, "leaderboard")
     sink = _run_leaderboard(spark, tables_dir, out)
     schema = "author string, count bigint, start timestamp, end timestamp, current_timestamp timestamp"
@@ -113,3 +113,28 @@ def bounded_author_windows(spark: SparkSession, tables_dir: str, out: str | None
     q = jobs.bounded_windows(_messages(spark, tables_dir), out + "/windows", out + "/checkpoint", available_now=True)
     q.awaitTermination()
     return spark.read.parquet(out + "/windows")
+
+
+AUTHOR_SESSIONS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT d.author, d.ts, s.value FROM ({DECODE_POST_MESSAGES_SQL}) d JOIN post_stream s USING (msg_offset)
+  WHERE d.author NOT IN ('', 'Null')
+), g AS (
+  SELECT author, ts, coalesce(ts - lag(ts) OVER (PARTITION BY author ORDER BY ts) > INTERVAL 30 MINUTE, true) AS new FROM p
+), n AS (SELECT author, ts, sum(new::INT) OVER (PARTITION BY author ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT author, min(ts) AS session_start, max(ts) AS session_end, count(*) AS posts FROM n GROUP BY author, visit
+"""
+
+
+def author_sessions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """(author, session_start, session_end, posts): each author's visits, with
+    no pause over 30 minutes inside.
+
+    The stream appends the posts to a log of its own, so a restarted job loses
+    and repeats none; visits are formed from that log, where late posts count
+    at their time and can join two visits.
+    """
+    out = out or work_dir(spark, "sessions")
+    q = jobs.log_author_posts(_messages(spark, tables_dir), out + "/posts", out + "/checkpoint", available_now=True)
+    q.awaitTermination()
+    return windows.sessions(spark.read.parquet(out + "/posts").distinct(), "author")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumlens.functions.dates import utc_date
+from forumlens.operators.clean import clean_author
 from forumlens.streaming import windows
 
 
@@ -39,6 +40,14 @@ def _start(writer, trigger: str | None, available_now: bool, name: str):
     return writer.start()
 
 
+def run_one_trigger(query: StreamingQuery, poll_seconds: float = 0.2) -> None:
+    """Let a timed query finish its first trigger, which takes all that its
+    source holds, then stop it.  A failed query raises its error."""
+    while not query.awaitTermination(poll_seconds):
+        if query.status["message"] == "Waiting for next trigger":
+            query.stop()
+
+
 def ingest_date(ts: F.Column) -> F.Column:
     """UTC calendar date of an instant, independent of the session time zone."""
     return utc_date(ts)
@@ -160,6 +169,17 @@ def bounded_windows(messages: DataFrame, path: str, checkpoint: str, delay: str
     return _start(writer, trigger, available_now, "bounded_author_windows")
 
 
+def log_author_posts(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
+                     available_now: bool = False) -> StreamingQuery:
+    """Append (author, ts, digest) of every post with a known author; a message
+    sent again has the same digest of its value and the same time."""
+    digests = messages.select("msg_offset", F.sha2("value", 256).alias("digest"), "value", "msg_time")
+    posts = windows.decode_posts(digests, keep=("digest",)).where(clean_author(F.col("author")).isNotNull())
+    writer = (
+        posts.select("author", "ts", "digest").writeStream.format("parquet").outputMode("append")
+        .option("path", path).option("checkpointLocation", checkpoint)
+    )
+    return _start(writer, trigger, available_now, "log_author_posts")
 
 
 def update_log(counts: DataFrame, path: str, checkpoint: str, trigger: str | None = None,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.messages import json_field, parse_object, split_pieces
@@ -25,18 +25,20 @@ WINDOW_SLIDE = "1 minute"
 CONSOLE_DELIMITER = '",'
 
 
-def decode_posts(messages: DataFrame) -> DataFrame:
-    """(msg_offset, ts, topic, author, content) from JSON message bytes.
+def decode_posts(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """(msg_offset, ts, topic, author, content) from JSON message bytes, and
+    the columns that ``keep`` names.
 
     Lower-case keys win; ``Topic`` and ``Author`` are read only when the
     lower-case key is absent.  Unreadable values give null fields.
     """
-    parsed = messages.select("msg_offset", F.col("msg_time").alias("ts"), parse_object(F.col("value")).alias("_m"))
+    keep = list(keep)
+    parsed = messages.select("msg_offset", F.col("msg_time").alias("ts"), parse_object(F.col("value")).alias("_m"), *keep)
     return parsed.select(
         "msg_offset", "ts",
         json_field(F.col("_m"), "topic", "Topic").alias("topic"),
         json_field(F.col("_m"), "author", "Author").alias("author"),
-        json_field(F.col("_m"), "content").alias("content"),
+        json_field(F.col("_m"), "content").alias("content"), *keep,
     )
 
 
@@ -79,6 +81,26 @@ def sliding_distinct_estimate(df: DataFrame, key: str, time_col: str = "ts", rsd
     return est.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), f"{key}s_est")
 
 
+def sessions(df: DataFrame, key: str, time_col: str = "ts", pause_minutes: int = 30) -> DataFrame:
+    """(key, session_start, session_end, posts): longest runs of a key's rows
+    with no pause over ``pause_minutes``.
+
+    Rows of one key in the same span of that length are always in one session,
+    so they are summed first: a busy key brings a row for each span, not for
+    each post, to the task that orders them.
+    """
+    pause = pause_minutes * 60_000_000
+    at = F.unix_micros(time_col)
+    spans = df.groupBy(key, F.floor(at / F.lit(pause)).alias("_span")).agg(
+        F.min(at).alias("_first"), F.max(at).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy(key).orderBy("_span")
+    new = F.coalesce(F.col("_first") - F.lag("_last").over(order) > pause, F.lit(True))
+    numbered = spans.withColumn("_new", new.cast("int")).withColumn("_session", F.sum("_new").over(order))
+    return numbered.groupBy(key, "_session").agg(
+        F.timestamp_micros(F.min("_first")).alias("session_start"), F.timestamp_micros(F.max("_last")).alias("session_end"),
+        F.sum("_n").alias("posts")).drop("_session")
+
+
 def trending(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
     """The ``k`` largest counts of each window, ties by key ascending."""
     ranked = top_k_per_group(
