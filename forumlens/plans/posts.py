@@ -31,7 +31,7 @@ def validate_posts(spark: SparkSession, tables_dir: str, out: str | None = None)
     their reason, to ``out/quarantine``.
     """
     out = out or work_dir(spark, "validated_posts")
-    checked = clean.validate_records(table(spark, tables_dir, "forum_posts")).checkpoint(eager=True)
+    checked = clean.validate_records(table(spark, tables_dir, "forum_posts"))
     checked.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").parquet(out + "/clean_posts")
     checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(out + "/quarantine")
     return checked

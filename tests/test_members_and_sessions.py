@@ -1,9 +1,9 @@
-"""Members, visits and topic words on small rows made up for these tests."""
+"""Members, visits, topic words and stored posts, mostly on small rows made up for these tests."""
 
 import datetime as dt
 
 from forumlens.operators.keywords import topic_keywords
-from forumlens.plans import members, stream_jobs
+from forumlens.plans import members, posts, stream_jobs
 from forumlens.streaming import windows
 from pyspark.sql import functions as F
 
@@ -48,3 +48,12 @@ def test_stopped_jobs_resume_without_counting_twice(spark, sf0001, tmp_path):
         out = str(tmp_path / job.__name__)
         once = sorted(job(spark, sf0001, out).collect())
         assert once and sorted(job(spark, sf0001, out).collect()) == once
+
+
+def test_validation_stores_accepted_and_rejected_posts(spark, odd, tmp_path):
+    out = str(tmp_path)
+    checked = posts.validate_posts(spark, odd, out)
+    accepted, rejected = spark.read.parquet(out + "/clean_posts"), spark.read.parquet(out + "/quarantine")
+    assert accepted.count() + rejected.count() == checked.count()
+    assert rejected.count() == checked.where("reject_reason IS NOT NULL").count() > 0
+    assert accepted.where("topic IS NULL OR topic = '' OR author IS NULL OR author = ''").isEmpty()
