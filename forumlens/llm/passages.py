@@ -91,11 +91,11 @@ def find_stretches(tokens: Tokens, kind: Kind) -> Stretches:
     end = np.append(begin[1:], windows)
     again = np.zeros(len(begin), bool)
     if kind.within:
-        # Places of the runs that are the smallest of some window; two equal
-        # ones in reach of each other have a window in common.
+        # Places of the runs that are the smallest of some window; the windows
+        # of two equal ones up to ``reach`` apart form one stretch.
         edge = np.zeros(reach - 1, np.uint64)
         place = np.flatnonzero(slide(np.concatenate([edge, key, edge]), reach, np.maximum) == runs)
-        twice = np.flatnonzero((runs[place[1:]] == runs[place[:-1]]) & (place[1:] - place[:-1] < reach))
+        twice = np.flatnonzero((runs[place[1:]] == runs[place[:-1]]) & (place[1:] - place[:-1] <= reach))
         common = np.clip(place[1:][twice] - reach + 1, 0, windows - 1)
         for window in (common, np.minimum(place[:-1][twice], windows - 1)):
             again[np.searchsorted(begin, window, "right") - 1] = True

@@ -63,17 +63,29 @@ def test_passages_of_earlier_documents_go(docs):
 
 @pytest.mark.parametrize("width", [100, 21])
 def test_byte_strings_met_before_go(docs, width):
-    seen, expected = set(), {}
-    for i, text in texts(docs).items():
+    got = by_id(bytestrings.cut_repeats(docs, width))
+    assert {i: bytes(r["kept"]) for i, r in got.items()} == strings_left(texts(docs), width)
+    assert all(sum(s["end"] - s["start"] for s in r["removed"]) == r["n_removed"] for r in got.values())
+
+
+def strings_left(texts: dict[int, str], width: int) -> dict[int, bytes]:
+    seen, left = set(), {}
+    for i, text in sorted(texts.items()):
         data, gone = text.encode(), set()
         for k in range(len(data) - width + 1):
             if data[k:k + width] in seen:
                 gone.update(range(k, k + width))
             seen.add(data[k:k + width])
-        expected[i] = bytes(b for k, b in enumerate(data) if k not in gone)
-    got = by_id(bytestrings.cut_repeats(docs, width))
-    assert {i: bytes(r["kept"]) for i, r in got.items()} == expected
-    assert all(sum(s["end"] - s["start"] for s in r["removed"]) == r["n_removed"] for r in got.values())
+        left[i] = bytes(b for k, b in enumerate(data) if k not in gone)
+    return left
+
+
+def test_lines_repeated_in_one_document_go_at_every_length(spark):
+    rng = random.Random(5)
+    lengths = [74, 75, 76] * 4
+    rows = {i: ("".join(rng.choices("abcdefghij ", k=n)) + "\n") * 4 for i, n in enumerate(lengths)}
+    got = by_id(bytestrings.cut_repeats(spark.createDataFrame(list(rows.items()), "doc_id long, text string"), 100))
+    assert {i: bytes(r["kept"]) for i, r in got.items()} == strings_left(rows, 100)
 
 
 def test_near_duplicates_match_all_pairs(docs):
