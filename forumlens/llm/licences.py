@@ -112,8 +112,11 @@ def _near(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _find(hashes: np.ndarray, where: dict[int, np.ndarray], text: np.ndarray, phrases: list[_Phrase],
-          doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the licence's first phrase, and the share of its text found there."""
+          doc: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the licence's first phrase, and the share of its text found there.
+
+    ``doc`` has each word's document and ``first`` each document's first word.
+    """
     starts = [where[int(p.hashes[p.rare])] - p.rare for p in phrases]
     zero = [s - p.place for s, p in zip(starts, phrases)]  # where the licence's text would begin
     for i, phrase in enumerate(phrases):
@@ -125,11 +128,12 @@ def _find(hashes: np.ndarray, where: dict[int, np.ndarray], text: np.ndarray, ph
         starts[i] = s[doc[s] == doc[s + len(phrase.hashes) - 1]]
         zero[i] = starts[i] - phrase.place
     keep = np.ones(len(starts[0]), bool)
+    own = doc[starts[0]]
     for i in range(1, len(phrases)):
-        left = np.searchsorted(zero[i], zero[0] - DRIFT)
-        there = left < np.searchsorted(zero[i], zero[0] + DRIFT, "right")
-        keep &= there
-        keep[there] &= doc[starts[i][left[there]]] == doc[starts[0][there]]
+        # Only places in the match's own document count.
+        low = np.maximum(zero[0] - DRIFT, first[own] - phrases[i].place)
+        high = np.minimum(zero[0] + DRIFT, first[own + 1] - 1 - phrases[i].place)
+        keep &= np.searchsorted(zero[i], low) < np.searchsorted(zero[i], high, "right")
     found = starts[0][keep]
     at = zero[0][keep][:, None] + np.arange(len(text))
     inside = (at >= 0) & (at < len(hashes))
@@ -165,7 +169,7 @@ def scan_licences(docs: DataFrame, licences: Sequence[Licence] = BASE_LICENCES +
                 where = {int(x): hits[at[hits] == i] for i, x in enumerate(rare)}
                 doc = np.repeat(np.arange(len(offsets) - 1), counts[-1])
                 for label, text, phrases in index:
-                    starts, shares = _find(h, where, text, phrases, doc)
+                    starts, shares = _find(h, where, text, phrases, doc, found.first)
                     for s, share in zip(starts.tolist(), shares.tolist()):
                         d = int(doc[s])
                         matches[row + d].append((s - int(found.first[d]), label, len(phrases[0].hashes), share))

@@ -121,6 +121,15 @@ def test_licence_phrases_are_found_everywhere(spark):
         (4, 2, []), (5, 5005, [("mit", 5003)]), (5, 1, []), (None, 2, [("cc-by", 0)])], key=str)
 
 
+def test_short_notices_in_a_row_each_get_their_label(spark):
+    notices = {"apache-2.0": "Licensed under the Apache License, Version 2.0", "gpl-3.0": "Licensed under the GNU General Public License version 3"}
+    rows = [(i, text, label) for i, (label, text) in enumerate(sorted(notices.items()) * 2 + [x for x in notices.items() for _ in range(4)])]
+    rows += [(100, "the apache license", None), (101, "version 2.0", None)]  # two halves are no notice
+    found = licences.scan_licences(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").coalesce(1))
+    got = {r["doc_id"]: {m["label"]: m["share"] for m in r["matches"]} for r in found.collect()}
+    assert all(got[i].get(label) == 1 if label else not got[i] for i, _, label in rows)
+
+
 def test_mix_reaches_targets(docs):
     got = mixing.mix_sources(docs, mixing.count_words(F.col("text"))).collect()
     taken, target = collections.Counter(), {}
