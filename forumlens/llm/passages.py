@@ -5,6 +5,8 @@ this module first finds the few that can repeat:
 
 1. Each window is filed under one of its short runs, the one with the smallest
    hash.  Neighbouring windows share it, and equal windows always do.
+   Where a run stands in too much differing text for one task, its windows are
+   filed under longer runs instead, at last under all of their tokens.
 2. Only keys met more than once in the corpus stay.
 3. The stretches of text filed under those keys are grouped by key, and a
    comparison of the caller's choice finds the equal windows in each group.
@@ -22,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,14 @@ from forumlens.llm.textbytes import byte_values, find_words, slide, span_hashes,
 # Text bytes of neighbouring groups that are compared together.
 GROUP_BYTES = 1 << 20
 
+# Differing text under one key, above which its windows get longer runs.  It is
+# estimated from this share of the texts, taken in pieces.
+KEY_BYTES = 4 << 20
+SAMPLED = 1 / 64
+PIECE_BYTES = 1 << 14
+
+NO_KEYS = np.zeros(0, np.uint64)
+
 
 @dataclass
 class Tokens:
@@ -60,6 +71,13 @@ class Kind:
     run: int
     within: bool  # whether repeats inside one document count
 
+    def runs(self) -> list[int]:
+        """Lengths of the runs to file windows under, each twice the one before."""
+        lengths = [self.run]
+        while lengths[-1] < self.width:
+            lengths.append(min(2 * lengths[-1], self.width))
+        return lengths
+
 
 @dataclass
 class Stretches:
@@ -76,12 +94,35 @@ class Stretches:
     again: np.ndarray
 
 
-def find_stretches(tokens: Tokens, kind: Kind) -> Stretches:
-    windows = len(tokens.values) - kind.width + 1
-    if windows <= 0:
-        return Stretches(np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3, np.zeros(0, bool))
-    runs, reach = window_hashes(tokens.values, kind.run), kind.width - kind.run + 1
+def _file_windows(values: np.ndarray, kind: Kind, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's key among its runs of ``run`` tokens, and marks for ``again``."""
+    reach = kind.width - run + 1
+    if run == kind.run:
+        runs = window_hashes(values, run)
+    else:
+        at = np.arange(len(values) - run + 1)
+        runs = span_hashes(values, at, at + run)
     key = slide(runs, reach, np.minimum)
+    again = np.zeros(len(key), bool)
+    if kind.within:
+        # Places of the runs that are the smallest of some window.  The windows
+        # of two equal ones up to ``reach`` apart form one stretch, and if it
+        # repeats within itself, the window that starts at the first is in it.
+        edge = np.zeros(reach - 1, np.uint64)
+        place = np.flatnonzero(slide(np.concatenate([edge, key, edge]), reach, np.maximum) == runs)
+        twice = place[:-1][(runs[place[1:]] == runs[place[:-1]]) & (place[1:] - place[:-1] <= reach)]
+        again[twice[twice < len(again)]] = True
+    return key, again
+
+
+def _is_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which ``keys`` are among the sorted ``wanted``, of which there is one at least."""
+    return wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
+
+
+def _join_windows(tokens: Tokens, kind: Kind, key: np.ndarray, marks: np.ndarray) -> Stretches:
+    """Stretches of neighbouring windows with equal keys, without those that cross texts."""
+    windows = len(key)
     counts = np.diff(tokens.first)
     text = np.repeat(np.arange(len(counts)), counts)
     whole = text[:windows] == text[kind.width - 1:]  # the window lies in one text
@@ -89,21 +130,58 @@ def find_stretches(tokens: Tokens, kind: Kind) -> Stretches:
     change[1:] = (key[1:] != key[:-1]) | (text[1:windows] != text[:windows - 1]) | (whole[1:] != whole[:-1])
     begin = np.flatnonzero(change)
     end = np.append(begin[1:], windows)
-    again = np.zeros(len(begin), bool)
-    if kind.within:
-        # Places of the runs that are the smallest of some window; the windows
-        # of two equal ones up to ``reach`` apart form one stretch.
-        edge = np.zeros(reach - 1, np.uint64)
-        place = np.flatnonzero(slide(np.concatenate([edge, key, edge]), reach, np.maximum) == runs)
-        twice = np.flatnonzero((runs[place[1:]] == runs[place[:-1]]) & (place[1:] - place[:-1] <= reach))
-        common = np.clip(place[1:][twice] - reach + 1, 0, windows - 1)
-        for window in (common, np.minimum(place[:-1][twice], windows - 1)):
-            again[np.searchsorted(begin, window, "right") - 1] = True
+    again = np.logical_or.reduceat(marks, begin)
     keep = whole[begin]
     return Stretches(key[begin[keep]], text[begin[keep]], begin[keep], end[keep], again[keep])
 
 
-def _repeated_keys(docs: DataFrame, kind: Kind, parts: int) -> DataFrame:
+def find_stretches(tokens: Tokens, kind: Kind, crowded: np.ndarray = NO_KEYS) -> Stretches:
+    """All stretches of the texts; no window is filed under one of the sorted
+    ``crowded`` keys if a longer run can take its place."""
+    windows = len(tokens.values) - kind.width + 1
+    if windows <= 0:
+        return Stretches(np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3, np.zeros(0, bool))
+    key, marks = _file_windows(tokens.values, kind, kind.run)
+    for run in kind.runs()[1:] if len(crowded) else ():
+        full = _is_in(key, crowded)
+        if not full.any():
+            break
+        longer, more = _file_windows(tokens.values, kind, run)
+        key, marks = np.where(full, longer, key), np.where(full, more, marks)
+    return _join_windows(tokens, kind, key, marks)
+
+
+def crowded_keys(texts: DataFrame, kind: Kind) -> np.ndarray:
+    """Sorted keys, of runs of any length but the longest, whose differing
+    stretches in the one column of ``texts`` take more than about KEY_BYTES."""
+    share = SAMPLED
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            for _, _, data, _ in text_chunks(batch.column(0)):
+                begin = np.arange(0, len(data), PIECE_BYTES)
+                begin = begin[rng.random(len(begin)) < share]
+                if not len(begin):
+                    continue
+                pieces = [data[a:a + PIECE_BYTES] for a in begin]
+                tokens = kind.tokens(np.concatenate(pieces), np.cumsum([0, *map(len, pieces)]))
+                if len(tokens.values) < kind.width:
+                    continue
+                for run in kind.runs()[:-1]:
+                    found = _join_windows(tokens, kind, *_file_windows(tokens.values, kind, run))
+                    last = found.end + kind.width - 2
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(found.key.view(np.int64)),
+                        pa.array(span_hashes(tokens.values, found.begin, last + 1).view(np.int64)),
+                        pa.array(tokens.end[last] - tokens.start[found.begin])], names=["key", "content", "size"])
+
+    differing = texts.mapInArrow(sample, "key long, content long, size long").groupBy("key", "content").agg(F.max("size").alias("size"))
+    found = differing.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > KEY_BYTES * share).select("key").collect()
+    return np.sort(np.array([r["key"] for r in found], np.int64).view(np.uint64))
+
+
+def _repeated_keys(docs: DataFrame, kind: Kind, parts: int, crowded: np.ndarray) -> DataFrame:
     """(id, keys): each document's keys that the corpus has more than once.
 
     Keys travel in one row for each task's slice of texts and group.  A key met
@@ -116,7 +194,7 @@ def _repeated_keys(docs: DataFrame, kind: Kind, parts: int) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, _, data, offsets in text_chunks(batch.column(1)):
-                found = find_stretches(kind.tokens(data, offsets), kind)
+                found = find_stretches(kind.tokens(data, offsets), kind, crowded)
                 _, place, counts = np.unique(found.key, return_inverse=True, return_counts=True)
                 again = (counts[place] > 1) | found.again
                 notices = np.unique(found.key[again])
@@ -180,7 +258,7 @@ def repeated_spans(docs: DataFrame, kind: Kind, classes: Callable[[np.ndarray, n
             keys = np.unique(batch.column(2).flatten().to_numpy().view(np.uint64))
             for row, _, data, offsets in text_chunks(batch.column(1)):
                 tokens = kind.tokens(data, offsets)
-                found = find_stretches(tokens, kind)
+                found = find_stretches(tokens, kind, crowded)
                 keep = np.isin(found.key, keys)
                 key, text, begin, end, again = (x[keep] for x in (found.key, found.text, found.begin, found.end, found.again))
                 content = span_hashes(tokens.values, begin, end + kind.width - 1)
@@ -204,7 +282,7 @@ def repeated_spans(docs: DataFrame, kind: Kind, classes: Callable[[np.ndarray, n
                 ], names=["key", "id", "start", "windows", "again", "content"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in _whole_groups(batches, kind.within):
             asked = table["content"].is_valid()
             settled, table = table.filter(pc.invert(asked)), table.filter(asked)
             yield _spans(*(settled[c].to_numpy() for c in ("id", "start", "windows")), kind.width)
@@ -231,19 +309,16 @@ def repeated_spans(docs: DataFrame, kind: Kind, classes: Callable[[np.ndarray, n
             yield _spans(doc[order][later], at[order][later], np.ones(later.sum(), np.int64), kind.width)
 
     texts = docs.select(id_col, text_col)
-    keyed = _repeated_keys(texts.dropna().select(F.col(id_col).cast("long"), text_col), kind, parts)
+    crowded = crowded_keys(texts.dropna().select(text_col), kind)
+    keyed = _repeated_keys(texts.dropna().select(F.col(id_col).cast("long"), text_col), kind, parts, crowded)
     asked = texts.join(keyed, F.col(id_col) == F.col("id"), "left").select("id", text_col, "keys").mapInArrow(
         cut, "key long, id long, start long, windows long, again boolean, content binary")
     spans = asked.repartition(parts, "key").sortWithinPartitions("key").mapInArrow(compare, "id long, start long, end long")
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _differing(table: pa.Table, within: bool) -> tuple[pa.Table, pa.Table]:
-    """Stretches to compare window by window, and those equal to an earlier one.
-
-    Of equal stretches only the earliest is left, and nothing of a key that then
-    has one stretch, unless that can repeat within itself.
-    """
+def _equal_stretches(table: pa.Table, within: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Rows to keep, in order, and rows of stretches equal to an earlier one of their key."""
     _, _, data, offsets = next(text_chunks(table["content"].combine_chunks(), 1 << 62))
     content = span_hashes(byte_values(data), offsets[:-1], offsets[1:])
     key, owner, start = (table[c].to_numpy() for c in ("key", "id", "start"))
@@ -252,11 +327,21 @@ def _differing(table: pa.Table, within: bool) -> tuple[pa.Table, pa.Table]:
     new[1:] = (key[order][1:] != key[order][:-1]) | (content[order][1:] != content[order][:-1])
     earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     later = ~new if within else owner[order] != owner[earliest]
-    left = np.sort(order[~later])
+    return np.sort(order[~later]), order[later]
+
+
+def _differing(table: pa.Table, within: bool) -> tuple[pa.Table, pa.Table]:
+    """Stretches to compare window by window, and those equal to an earlier one.
+
+    Of equal stretches only the earliest is left, and nothing of a key that then
+    has one stretch, unless that can repeat within itself.
+    """
+    left, same = _equal_stretches(table, within)
+    key = table["key"].to_numpy()[left]
     alone = ~table["again"].to_numpy()[left]
-    alone[1:] &= key[left][1:] != key[left][:-1]
-    alone[:-1] &= key[left][1:] != key[left][:-1]
-    return table.take(pa.array(left[~alone])), table.take(pa.array(order[later]))
+    alone[1:] &= key[1:] != key[:-1]
+    alone[:-1] &= key[1:] != key[:-1]
+    return table.take(pa.array(left[~alone])), table.take(pa.array(same))
 
 
 def _spread(ids: np.ndarray) -> np.ndarray:
@@ -264,18 +349,30 @@ def _spread(ids: np.ndarray) -> np.ndarray:
     return window_hashes(ids.astype(np.uint64), 1)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by key, cut between keys into tables of about GROUP_BYTES."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], within: bool) -> Iterator[pa.Table]:
+    """Rows sorted by key, cut between keys into tables of about GROUP_BYTES.
+
+    Of a key with more, stretches equal to an earlier one leave first, settled.
+    """
     held: list[pa.RecordBatch] = []
+    limit = GROUP_BYTES
     for batch in batches:
         held.append(batch)
-        if sum(b.nbytes for b in held) >= GROUP_BYTES:
+        if sum(b.nbytes for b in held) >= limit:
             table = pa.Table.from_batches(held)
             keys = table["key"].to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))
+            asked = table["content"][-1].is_valid
+            cut = int(np.searchsorted(keys, keys[-1])) if asked else len(keys)
             if cut:
                 yield table.slice(0, cut)
-                held = table.slice(cut).combine_chunks().to_batches()
+                table = table.slice(cut)
+            else:
+                left, same = _equal_stretches(table, within)
+                settled = table.take(pa.array(same))
+                yield settled.set_column(settled.schema.get_field_index("content"), "content", pa.nulls(len(same), pa.binary()))
+                table = table.take(pa.array(left))
+            held = table.combine_chunks().to_batches()
+            limit = max(GROUP_BYTES, 2 * table.nbytes)
     if held:
         yield pa.Table.from_batches(held)
 

@@ -1,7 +1,7 @@
 """Remove passages of words that an earlier document already has.
 
 The suffixes of all texts are split into groups small enough for a task by
-short word runs (see :mod:`forumlens.llm.passages`).  Each group's suffixes form a subtree of the
+word runs, longer ones where a run is common (see :mod:`forumlens.llm.passages`).  Each group's suffixes form a subtree of the
 corpus's suffix tree.  Its nodes are named level by level: equal prefixes of
 1, 2, 4, ... words get equal numbers, and two numbers together name a prefix
 of the next length.  Nodes as deep as a window with several leaves are the

@@ -6,10 +6,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forumlens.llm import bytestrings, fingerprints, jaccard, language, licences, mixing, quality, substrings
+from forumlens.llm import bytestrings, fingerprints, jaccard, language, licences, mixing, passages, quality, substrings
 
 SCHEMA = "doc_id long, text string, lang string, source string, id long, spans string"
 
@@ -88,6 +89,34 @@ def test_lines_repeated_in_one_document_go_at_every_length(spark):
     assert {i: bytes(r["kept"]) for i, r in got.items()} == strings_left(rows, 100)
 
 
+@pytest.mark.parametrize("kind", [passages.Kind(passages.word_tokens, 13, 4, False), passages.Kind(passages.byte_tokens, 100, 25, True)])
+def test_common_phrases_are_split_by_the_text_around_them(spark, docs, monkeypatch, kind):
+    rng = random.Random(7)
+
+    def line():
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(15))
+
+    rows = [(100 + i, f"{line()} a phrase that very many of these documents have {line()}") for i in range(300)]
+    rows += [(1000 + i, text[9:]) for i, text in rows[:5]]
+    found = spark.createDataFrame(rows, "doc_id long, text string").union(docs.select("doc_id", "text"))
+
+    def largest_group(crowded):
+        data = "".join(text for _, text in rows[:300]).encode()
+        tokens = kind.tokens(np.frombuffer(data, np.uint8), np.cumsum([0, *(len(text) for _, text in rows[:300])]))
+        stretches = passages.find_stretches(tokens, kind, crowded)
+        return np.unique(stretches.key, return_counts=True)[1].max()
+
+    monkeypatch.setattr(passages, "KEY_BYTES", 4000)
+    monkeypatch.setattr(passages, "SAMPLED", 1)
+    crowded = passages.crowded_keys(found.select("text"), kind)
+    assert largest_group(passages.NO_KEYS) > 200 and largest_group(crowded) < 60
+    remove = bytestrings.cut_repeats if kind.within else substrings.remove_repeats
+    split = {r["doc_id"]: r["n_removed"] for r in remove(found).collect()}
+    monkeypatch.setattr(passages, "KEY_BYTES", 1 << 40)
+    assert split == {r["doc_id"]: r["n_removed"] for r in remove(found).collect()}
+    assert all(split[1000 + i] > 0 for i, _ in rows[:5])
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = {}
     for i, text in texts(docs).items():
