@@ -54,6 +54,47 @@ NOTICES = (
     Licence("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
 )
 
+# Standard licence texts and headers, which need not name their licence.
+TEXTS = (
+    Licence("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+            "granted the software is provided as is and the author disclaims all warranties with regard to this software",
+            ("fee is hereby granted the software is provided as is",)),
+    Licence("agpl-3.0", "under the terms of the gnu affero general public license as published by the free software foundation "
+            "either version 3 of the license", ("gnu affero general public license", "version 3")),
+    Licence("bsd-3-clause", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+            "promote products derived from this software without specific prior written permission",
+            ("neither the name of", "endorse or promote products derived from this software")),
+    Licence("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
+            "and accompanying documentation covered by this license",
+            ("any person or organization obtaining a copy", "accompanying documentation covered by this license")),
+    Licence("cc-by-3.0", "creative commons attribution 3 0 unported", ("creative commons attribution 3 0",)),
+    Licence("cc-by-4.0", "creative commons attribution 4 0 international", ("creative commons attribution 4 0",)),
+    Licence("cc-by-nc", "creative commons attribution noncommercial 4 0 international", ("creative commons attribution noncommercial",)),
+    Licence("cc-by-nd", "creative commons attribution noderivatives 4 0 international", ("creative commons attribution noderivatives",)),
+    Licence("cc-by-sa", "creative commons attribution sharealike 4 0 international", ("creative commons attribution sharealike",)),
+    Licence("cc0-1.0", "cc0 1 0 universal", ("cc0 1 0",)),
+    Licence("epl", "the accompanying program is provided under the terms of this eclipse public license", ("eclipse public license",)),
+    Licence("gpl-2.0", "under the terms of the gnu general public license as published by the free software foundation either "
+            "version 2 of the license or at your option any later version", ("gnu general public license", "version 2")),
+    Licence("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+            "granted provided that the above copyright notice and this permission notice appear in all copies the software is "
+            "provided as is and the author disclaims all warranties with regard to this software",
+            ("with or without fee is hereby granted", "copyright notice and this permission notice appear in all copies")),
+    Licence("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation",
+            ("gnu lesser general public license",)),
+    Licence("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files the software to deal in the software without restriction including without limitation the rights "
+            "to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to "
+            "whom the software is furnished to do so subject to the following conditions the above copyright notice and this "
+            "permission notice shall be included in all copies or substantial portions of the software",
+            ("permission is hereby granted free of charge", "to deal in the software without restriction")),
+    Licence("unlicense", "this is free and unencumbered software released into the public domain",
+            ("free and unencumbered software released into the public domain",)),
+    Licence("zlib", "in no event will the authors be held liable for any damages arising from the use of this software permission is "
+            "granted to anyone to use this software for any purpose including commercial applications and to alter it and "
+            "redistribute it freely", ("authors be held liable for any damages", "permission is granted to anyone to use this software")),
+)
+
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
     found = find_words(LOWER[data], offsets, _NOT_WORD)
@@ -142,7 +183,7 @@ def _find(hashes: np.ndarray, where: dict[int, np.ndarray], text: np.ndarray, ph
     return found, same.mean(axis=1)
 
 
-def scan_licences(docs: DataFrame, licences: Sequence[Licence] = BASE_LICENCES + NOTICES,
+def scan_licences(docs: DataFrame, licences: Sequence[Licence] = BASE_LICENCES + NOTICES + TEXTS,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (id, n_words, matches) for every row of ``docs``.
 

@@ -159,6 +159,18 @@ def test_short_notices_in_a_row_each_get_their_label(spark):
     assert all(got[i].get(label) == 1 if label else not got[i] for i, _, label in rows)
 
 
+def test_licence_texts_are_known_without_their_names(spark):
+    rows = [("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                    'documentation files (the "Software"), to deal in the Software without restriction, including'),
+            ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                    "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+            ("cc-by-4.0", "Creative Commons Attribution 4.0 International"),
+            ("gpl-2.0", "GNU General Public License as published by the Free Software Foundation; either version 2 of the License")]
+    found = licences.scan_licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string"))
+    got = {r["doc_id"]: {m["label"] for m in r["matches"]} - {"gpl"} for r in found.collect()}
+    assert got == {i: {label} for i, (label, _) in enumerate(rows)}
+
+
 def test_mix_reaches_targets(docs):
     got = mixing.mix_sources(docs, mixing.count_words(F.col("text"))).collect()
     taken, target = collections.Counter(), {}
