@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import bytestrings, jaccard, language, licences, mixing, neighbours, packing, quality, substrings
+from forumlens.llm import (
+    bytestrings, divergence, hadamard, jaccard, language, licences, mixing, neighbours, packing, quality, substrings, token_files,
+)
+from forumlens.session import work_dir
 from forumlens.sources.tables import read_table
 
 
@@ -86,3 +89,22 @@ def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without 100-byte strings met before."""
     return bytestrings.cut_repeats(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster after five rounds of k-means with 40 centroids."""
+    return hadamard.cluster(hadamard.integer_vectors(read_table(spark, tables_dir, "embeddings"))).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each source differs from its language's others, and in which terms."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's tokens, read back from the files they are written to."""
+    folder = work_dir(spark, "tokens") + "/documents"
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder, word_tokenizer_file())
+    return token_files.with_checksums(token_files.read_token_files(spark, folder))

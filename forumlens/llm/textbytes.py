@@ -8,6 +8,7 @@ makes byte positions safe word boundaries.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -123,3 +124,16 @@ def slide(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
         out = choose(out[:len(out) - step], out[step:])
         have += step
     return out
+
+
+_SPACE = re.compile(rb"[ \t-\r]")
+
+
+def word_lists(text: bytes, limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """The words between ASCII white space, those of about ``limit`` bytes at a time."""
+    at = 0
+    while at < len(text):
+        space = _SPACE.search(text, at + limit)
+        end = space.start() if space else len(text)
+        yield text[at:end].split()
+        at = end
