@@ -8,7 +8,6 @@ document id let a lookup skip all stripes and row groups without it.
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
 import re
@@ -29,14 +28,26 @@ GROUP_ROWS = 1_000
 REMEMBERED_WORDS = 500_000
 # New words encoded together, and bytes of text whose words are looked up together.
 ENCODED_TOGETHER, TEXT_BYTES = 1_000, 1 << 20
-# Where words can be cut: between a small ASCII letter and ASCII that is neither a letter nor an apostrophe.
-_CUT = re.compile(rb"(?<=[a-z])(?=[!-&(-@\[-`{-~])|(?<=[!-&(-@\[-`{-~])(?=[a-z])")
+# Text is cut at white space, and between a small ASCII letter and ASCII that is
+# neither a letter nor an apostrophe: letters, other signs, or anything up to such a place.
+_SIGNS = rb"!-&(-@\[-`{-~"
+_PARTS = re.compile(
+    rb"[a-z\x80-\xff]++(?=\s|\Z|(?<=[a-z])[%b])|[%b]++(?=[\sa-z]|\Z)|\S+?(?=\s|\Z|(?<=[a-z])[%b]|(?<=[%b])[a-z])" % ((_SIGNS,) * 4))
+# Words of small Latin letters, in UTF-8.
+_PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+# Letters that stand for the invisible ones among their bytes in byte-level vocabularies.
+BYTE_LETTERS = {"\x9f": "\u0141", "\xa0": "\u0142", "\xad": "\u0143"}
 # Bytes of token ids handed to the writer at a time.
 BATCH_BYTES = 4 << 20
 
 
 class WordIds:
-    """Token ids (little-endian 32-bit) of texts, encoding each distinct word once."""
+    """Token ids (little-endian 32-bit) of texts, encoding each distinct word once.
+
+    Texts are cut where the tokenizer cuts them in any case, for tokenizers that
+    ignore case and white space; others get whole texts.  Plain words skip its
+    normalisation and meet its vocabulary in the byte alphabet right away.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads only take memory
@@ -45,40 +56,35 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         special = [re.escape(t.content.lower().encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(b"|".join(special) or b"(?!)")
-        # Whether words are encoded apart and in lower case, and white space is dropped.
-        self.by_word = self._ids(b"Ab, c's \n 12  D") == b"".join(map(self._ids, (b"ab", b",", b"c's", b"12", b"d")))
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix") or "\0"
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
+        self.by_word = self._ids(b"Ab, c's \n 12  D") == b"".join(map(self._ids, (b"ab", b",", b"c's", b"12", b"d")))
+        if self.by_word:
+            bare = json.loads(definition) | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}
+            self.bare = Tokenizer.from_str(json.dumps(bare))
+            suffix = bare["model"].get("end_of_word_suffix") or "\0"
+            self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+            self.ends_word[[i for token, i in self.bare.get_vocab().items() if token.endswith(suffix)]] = True
 
     def _ids(self, text: bytes) -> bytes:
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
-        """Remember the ids of ``words``, put together from those of their parts."""
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        cut = {}
-        for word in itertools.filterfalse(known.__contains__, words):
-            lower = word.lower()
-            cut[word] = [word] if self.special.search(lower) else _CUT.split(lower)
-        new = {part for parts in cut.values() for part in parts if part not in known}
-        letters = [part for part in new if part.decode().isalpha()]
-        for at in range(0, len(letters), ENCODED_TOGETHER):
-            self._learn_letters(letters[at:at + ENCODED_TOGETHER])
-        known.update((part, self._ids(part)) for part in new if part not in known)
-        known.update((word, b"".join(map(known.__getitem__, parts))) for word, parts in cut.items())
-
-    def _learn_letters(self, words: list[bytes]) -> None:
-        """Encode words of letters in one text; each ends where a token ends a word."""
-        text = b" ".join(words).decode()
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
-        if len(ends) == len(words):  # else the tokenizer cuts some of them, and each is encoded by itself
-            raw, starts = ids.tobytes(), [0, *ends.tolist()]
-            self.known.update((word, raw[a:b]) for word, a, b in zip(words, starts, starts[1:]))
+        """Remember the ids of ``words``."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = [word for word in words if word not in self.known]
+        plain = [word for word in new if _PLAIN.fullmatch(word)]
+        for at in range(0, len(plain), ENCODED_TOGETHER):
+            some = plain[at:at + ENCODED_TOGETHER]
+            text = b" ".join(some).decode("latin-1")
+            for byte, letter in BYTE_LETTERS.items():
+                text = text.replace(byte, letter)
+            ids = np.array(self.bare.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(some):  # else the vocabulary doesn't tell where words end
+                raw = ids.tobytes()
+                self.known.update((word, raw[a:b]) for word, a, b in zip(some, [0, *ends], ends))
+        self.known.update((word, self._ids(word)) for word in new if word not in self.known)
 
     def _looked_up(self, texts: list[list[bytes]]) -> list[bytes]:
         self._learn(set().union(*texts))
@@ -89,18 +95,20 @@ class WordIds:
         held: list[list[bytes]] = []
         size = 0
         for text in texts:
-            if not self.by_word:
+            lower = text.lower()
+            if not self.by_word or self.special.search(lower):
+                yield from self._looked_up(held)
+                held, size = [], 0
                 yield self._ids(text)
-            elif len(text) > TEXT_BYTES:
+                continue
+            if size + len(text) > TEXT_BYTES:
                 yield from self._looked_up(held)
                 held, size = [], 0
-                yield b"".join(self._looked_up([words])[0] for words in word_lists(text))
-            else:
-                held.append(text.split())
-                size += len(text)
-                if size > TEXT_BYTES:
-                    yield from self._looked_up(held)
-                    held, size = [], 0
+            if len(text) > TEXT_BYTES:
+                yield b"".join(self._looked_up([_PARTS.findall(b" ".join(words))])[0] for words in word_lists(lower))
+                continue
+            held.append(_PARTS.findall(lower))
+            size += len(text)
         yield from self._looked_up(held)
 
 
