@@ -1,14 +1,13 @@
 """Tokenised documents in ORC files, in ascending id order.
 
-A row is a document: its id, how many tokens its file holds before it, and its
-token ids, which ORC stores as run-length encoded integers.  Files are cut into
+A row is a document: its id, how many tokens its file holds before it, their
+own number, and the token ids, which ORC stores as run-length encoded integers.  Files are cut into
 stripes that tasks read side by side.  Row indexes and Bloom filters on the
 document id let a lookup skip all stripes and row groups without it.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import zlib
@@ -25,7 +24,7 @@ STRIPE_BYTES = 32 << 20
 # Documents in a row group, the least that a lookup reads.
 GROUP_ROWS = 1_000
 # Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 # New words encoded together, and bytes of text whose words are looked up together.
 ENCODED_TOGETHER, TEXT_BYTES = 1_000, 1 << 20
 # Text is cut at white space, and between a small ASCII letter and ASCII that is
@@ -52,6 +51,7 @@ class WordIds:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads only take memory
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
         special = [re.escape(t.content.lower().encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -59,21 +59,23 @@ class WordIds:
         self.known: dict[bytes, bytes] = {}
         self.by_word = self._ids(b"Ab, c's \n 12  D") == b"".join(map(self._ids, (b"ab", b",", b"c's", b"12", b"d")))
         if self.by_word:
-            bare = json.loads(definition) | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}
-            self.bare = Tokenizer.from_str(json.dumps(bare))
-            suffix = bare["model"].get("end_of_word_suffix") or "\0"
-            self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
-            self.ends_word[[i for token, i in self.bare.get_vocab().items() if token.endswith(suffix)]] = True
+            self.bare = Tokenizer(self.tokenizer.model)
+            self.bare.pre_tokenizer = WhitespaceSplit()
+            suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or "\0"
+            vocabulary = self.bare.get_vocab()
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _ids(self, text: bytes) -> bytes:
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
-        """Remember the ids of ``words``."""
+        """Remember the ids of ``words``, put together from those of their parts."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [word for word in words if word not in self.known]
-        plain = [word for word in new if _PLAIN.fullmatch(word)]
+        cut = {word: _PARTS.findall(word.lower()) for word in words if word not in self.known}
+        new = [part for part in {part for parts in cut.values() for part in parts} if part not in self.known]
+        plain = [part for part in new if _PLAIN.fullmatch(part)]
         for at in range(0, len(plain), ENCODED_TOGETHER):
             some = plain[at:at + ENCODED_TOGETHER]
             text = b" ".join(some).decode("latin-1")
@@ -83,8 +85,9 @@ class WordIds:
             ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
             if len(ends) == len(some):  # else the vocabulary doesn't tell where words end
                 raw = ids.tobytes()
-                self.known.update((word, raw[a:b]) for word, a, b in zip(some, [0, *ends], ends))
-        self.known.update((word, self._ids(word)) for word in new if word not in self.known)
+                self.known.update((part, raw[a:b]) for part, a, b in zip(some, [0, *ends], ends))
+        self.known.update((part, self._ids(part)) for part in new if part not in self.known)
+        self.known.update((word, b"".join(map(self.known.__getitem__, parts))) for word, parts in cut.items() if word not in self.known)
 
     def _looked_up(self, texts: list[list[bytes]]) -> list[bytes]:
         self._learn(set().union(*texts))
@@ -95,20 +98,17 @@ class WordIds:
         held: list[list[bytes]] = []
         size = 0
         for text in texts:
-            lower = text.lower()
-            if not self.by_word or self.special.search(lower):
+            whole = not self.by_word or self.special.search(text.lower())
+            if whole or size + len(text) > TEXT_BYTES:
                 yield from self._looked_up(held)
                 held, size = [], 0
+            if whole:
                 yield self._ids(text)
-                continue
-            if size + len(text) > TEXT_BYTES:
-                yield from self._looked_up(held)
-                held, size = [], 0
-            if len(text) > TEXT_BYTES:
-                yield b"".join(self._looked_up([_PARTS.findall(b" ".join(words))])[0] for words in word_lists(lower))
-                continue
-            held.append(_PARTS.findall(lower))
-            size += len(text)
+            elif len(text) > TEXT_BYTES:
+                yield b"".join(self._looked_up([words])[0] for words in word_lists(text))
+            else:
+                held.append(text.split())
+                size += len(text)
         yield from self._looked_up(held)
 
 
@@ -133,7 +133,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             values = pa.array(np.frombuffer(b"".join(coded), "<i4"))
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
             first, before = before + ends[:-1], before + int(ends[-1])
-            return pa.RecordBatch.from_arrays([ids, pa.array(first.astype(np.int64)), lists], names=[id_col, "tokens_before", "ids"])
+            columns = [ids, pa.array(first.astype(np.int64)), pa.array(np.diff(ends)), lists]
+            return pa.RecordBatch.from_arrays(columns, names=[id_col, "tokens_before", "tokens", "ids"])
 
         for batch in batches:
             at, size, coded = 0, 0, []
@@ -146,7 +147,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                     at, size, coded = row, 0, []
 
     ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
-    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, tokens_before long, ids array<int>"
+    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, tokens_before long, tokens long, ids array<int>"
     writer = ordered.mapInArrow(encode, schema).write.option("orc.bloom.filter.columns", id_col)
     writer.option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", GROUP_ROWS).orc(folder)
 
@@ -159,7 +160,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.orc(folder)
     id_col = stored.columns[0]
     number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
-    lengths = stored.groupBy(number.alias("file")).agg(F.max(F.col("tokens_before") + F.size("ids")).alias("tokens"))
+    lengths = stored.groupBy(number.alias("file")).agg(F.max(F.col("tokens_before") + F.col("tokens")).alias("tokens"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each file.
     offsets = F.broadcast(lengths.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("file_start")))
