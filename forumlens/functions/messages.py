@@ -31,13 +31,15 @@ def parse_object(value: Column) -> Column:
     """Parse UTF-8 JSON bytes or text into ``map<string,string>``; unreadable,
     empty or null input gives null (permissive mode never fails a row).
 
-    The parser stops after the first value.  Read as the only entry of an
-    array, a text with anything after its object is unreadable, as it should be.
+    The parser stops after the first value.  A text with anything but an object
+    in it is unreadable, so it is parsed in an array with a mark behind it, and
+    counts only if the array holds one object and the mark.
     """
-    text = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
-    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    text = F.concat(F.lit("["), value.cast("string"), F.lit(',{"#end":"#"}]'))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(text, "array<map<string,string>>", options)
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    marked = F.try_element_at(F.get(parsed, F.lit(1)), F.lit("#end")) == "#"
+    return F.when((F.size(parsed) == 2) & marked, F.get(parsed, F.lit(0)))
 
 
 def split_pieces(value: Column, delimiter: str) -> Column:

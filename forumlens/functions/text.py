@@ -55,11 +55,7 @@ def title_token_array(col: Column, stop_words: Iterable[str]) -> Column:
     """Array of title tokens: lower case, split at single white-space
     characters, empty tokens and stop words removed, order and repeats kept."""
     tokens = F.filter(F.split(F.lower(col), WHITESPACE_ONE), lambda t: t != "")
-    stop_words = list(stop_words)
-    if not stop_words:
-        return tokens
-    stop = F.array(*[F.lit(w) for w in stop_words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    return F.filter(tokens, lambda t: _not_in(t, stop_words))
 
 
 def literal_stream_words(df: DataFrame, content_col: str, stop_words: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:

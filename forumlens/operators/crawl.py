@@ -1,15 +1,10 @@
 """Reach of a crawl over stored pages: breadth-first depth of every page
 reachable from seed urls through thread and next-page links.
 
-The search runs as rounds of joins.  Each round advances several link levels
-in one plan (``hops_per_round``): level i+1 is the distinct set of targets of
-level i that earlier rounds have not visited, and a url's depth is the
-smallest level it appears on, so a long chain of next-page links costs few
-Spark jobs.  Dropping visited urls at every hop keeps back-links (to a
-listing's first page, to earlier pages) from re-expanding what is already
-known: each url is expanded in at most one round, so the work is bounded by
-``hops_per_round`` times the links, not by depth times the pages.  The
-visited set is checkpointed every round, keeping lineage short.
+Depth comes from long chains of next-page links.  A table of jumps, made by
+doubling, leads 1, 2, 4, 8 ... links along them, so a thread of thousands of
+pages takes a dozen joins.  Rounds are needed only for changes between chains,
+as from a listing to its threads.
 """
 
 from __future__ import annotations
@@ -30,59 +25,51 @@ def listing_seeds(urls: DataFrame) -> DataFrame:
     return urls.where(F.col("url").rlike(TECHFORUM_LISTING) | F.col("url").rlike(BOARD_LISTING)).select("url").distinct()
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
+def _shortest(found: DataFrame) -> DataFrame:
+    return found.groupBy("url").agg(F.min("depth").alias("depth"))
 
 
-def reachable(seeds: DataFrame, links: DataFrame, hops_per_round: int = 8,
-              compact_every: int = 8) -> DataFrame:
+def _jumps(edges: DataFrame) -> list[DataFrame]:
+    """(url, next) tables: where 1, 2, 4 ... links lead that are the last one of their page."""
+    step = edges.groupBy("url").agg(F.max_by("next", F.struct("position", "next")).alias("next")).where("url <> next").checkpoint()
+    tables, pages, length = [], step.count(), 1
+    while length <= pages and not step.isEmpty():
+        tables.append(maybe_broadcast(step))
+        further = step.select(F.col("url").alias("_from"), F.col("next").alias("url")).join(tables[-1], "url")
+        step = further.select(F.col("_from").alias("url"), "next").where("url <> next").checkpoint()
+        length *= 2
+    return tables
+
+
+def reachable(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """(url, depth) of every url reachable from ``seeds`` over ``links``
     (src_url, dst_url), with the smallest number of links needed.
 
-    The visited set is kept as the checkpointed urls of each round and
-    rewritten as one checkpoint only every ``compact_every`` rounds, so a
-    deep crawl does not rewrite every visited url in every round.
+    If the links have a ``position`` in their page, the last of each page is
+    the one that chains follow; it should be the next-page link.
     """
     checkpoint_root(seeds.sparkSession)
-    edges = links.select(F.col("src_url").alias("url"), F.col("dst_url").alias("next")).distinct().checkpoint(eager=True)
-    # The link table is broadcast only when a bounded count proves it small;
-    # otherwise every hop is a shuffle join.
-    edges = maybe_broadcast(edges)
-    parts = [seeds.select("url").distinct().withColumn("depth", F.lit(0)).checkpoint(eager=True)]
-    visited = parts[0]
-    frontier = visited
-    base = 0
-    while True:
-        level = frontier.select("url")
-        known = visited.select("url")
-        found = []
-        for hop in range(1, hops_per_round + 1):
-            # Each level is hash-partitioned on url by its distinct, so the
-            # anti-join reuses that partitioning and one exchange of the
-            # visited set serves every hop of the round.
-            level = (
-                level.join(edges, "url").select(F.col("next").alias("url")).distinct()
-                .join(known, "url", "left_anti")
-            )
-            found.append(level.withColumn("depth", F.lit(base + hop)))
-        new = (
-            _union(found).groupBy("url").agg(F.min("depth").alias("depth"))
-            .join(visited.select("url"), "url", "left_anti")
-            .checkpoint(eager=True)
-        )
-        if new.isEmpty():
-            break
-        parts.append(new)
-        if len(parts) > compact_every:
-            parts = [_union(parts).checkpoint(eager=True)]
-        visited = _union(parts)
-        base += hops_per_round
-        frontier = new.where(F.col("depth") == base)
-        if frontier.isEmpty():
-            break
+    position = F.max("position") if "position" in links.columns else F.lit(0)
+    edges = links.groupBy(F.col("src_url").alias("url"), F.col("dst_url").alias("next")).agg(position.alias("position")).checkpoint()
+    jumps = _jumps(edges)
+    edges = maybe_broadcast(edges.select("url", "next"))
+
+    def better(found: DataFrame, than: DataFrame) -> DataFrame:
+        """Urls found for the first time, or nearer than before."""
+        known = than.select("url", F.col("depth").alias("_before"))
+        return found.join(known, "url", "left").where("_before is null or depth < _before").select("url", "depth")
+
+    heads = seeds.select("url").distinct().withColumn("depth", F.lit(0)).checkpoint()
+    visited = heads.limit(0)
+    while not heads.isEmpty():
+        found = heads
+        for k, jump in enumerate(jumps):
+            ahead = found.join(jump, "url").select(F.col("next").alias("url"), (F.col("depth") + (1 << k)).alias("depth"))
+            found = _shortest(found.unionByName(ahead)).checkpoint()
+        new = better(found, visited).checkpoint()
+        visited = _shortest(visited.unionByName(new)).checkpoint()
+        onward = new.join(edges, "url").select(F.col("next").alias("url"), (F.col("depth") + 1).alias("depth"))
+        heads = better(_shortest(onward), visited).checkpoint()
     return visited
 
 

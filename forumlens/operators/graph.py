@@ -9,17 +9,15 @@ Scale notes
 -----------
 * Posts are reduced to distinct ``(topic, id)`` before any pairing, so a
   thread's size in posts never matters, only its number of authors.
-* A topic with ``n`` authors yields ``n^2/2`` pairs.  Hot topics are salted:
-  the left side of the self-join is split into ``ceil(n / bucket_size)``
-  buckets and the right side replicated to each, so no task pairs more than
-  ``bucket_size * n`` authors.
+* A topic with ``n`` authors yields ``n^2/2`` pairs.  They are formed in tiles
+  of two buckets of authors, so no task pairs a megathread with itself.
 * Components never build the pair set: each author is linked only to the
   smallest id of each of its topics (linear in distinct (topic, author)), and
   the large-star / small-star rounds of Kiveris et al. (SoCC 2014) converge
   in O(log n) rounds, each checkpointed.
 * Triangles orient every edge from the lower to the higher
   (degree, id), bounding out-degrees by O(sqrt(edges)) (Suri and
-  Vassilvitskii, WWW 2011), then close wedges with a join.
+  Vassilvitskii, WWW 2011), and intersect the neighbours of each edge's ends.
 """
 
 from __future__ import annotations
@@ -32,7 +30,7 @@ from forumlens.operators.ids import rank_ids
 from forumlens.operators.sizing import maybe_broadcast
 from forumlens.session import checkpoint_root
 
-# Authors per salt bucket of a hot topic's self-join.
+# Members of a large group that a task pairs with as many others.
 PAIR_BUCKET_SIZE = 2048
 
 
@@ -54,24 +52,24 @@ def topic_members(posts: DataFrame, vertices: DataFrame) -> DataFrame:
     return ta.join(maybe_broadcast(vertices), "author").select("topic", "id")
 
 
-def canonical_edges(members: DataFrame, bucket_size: int = PAIR_BUCKET_SIZE) -> DataFrame:
+def shared_groups(members: DataFrame, group: str, member: str = "id", bucket_size: int | None = None) -> DataFrame:
+    """(src, dst, shared) with src >= dst: in how many groups two members both are.
+
+    ``members`` has distinct (group, member) rows.  The members of a large group
+    are dealt into buckets, and each two buckets meet in a tile of their own, so
+    a task pairs at most ``bucket_size`` members with as many.
+    """
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / (bucket_size or PAIR_BUCKET_SIZE)).cast("int").alias("_buckets"))
+    dealt = members.join(maybe_broadcast(sizes), group).withColumn("_own", F.pmod(F.xxhash64(member), "_buckets").cast("int"))
+    left = dealt.select(group, F.col(member).alias("src"), F.col("_own").alias("_row"), F.explode(F.sequence(F.lit(0), "_own")).alias("_column"))
+    right = dealt.select(group, F.col(member).alias("dst"), F.explode(F.sequence("_own", F.col("_buckets") - 1)).alias("_row"), F.col("_own").alias("_column"))
+    met = left.join(right, [group, "_row", "_column"]).where((F.col("_row") != F.col("_column")) | (F.col("src") >= F.col("dst")))
+    return met.groupBy(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).agg(F.count("*").alias("shared"))
+
+
+def canonical_edges(members: DataFrame, bucket_size: int | None = None) -> DataFrame:
     """(src, dst) with src >= dst for every pair sharing a topic, self-loops kept."""
-    sizes = members.groupBy("topic").agg(F.count(F.lit(1)).alias("_n"))
-    salted = members.join(maybe_broadcast(sizes), "topic").withColumn(
-        "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(bucket_size))).cast("int")
-    )
-    left = salted.select(
-        "topic",
-        F.col("id").alias("src"),
-        F.pmod(F.xxhash64("id"), F.col("_buckets")).cast("int").alias("_b"),
-    )
-    right = salted.select(
-        "topic",
-        F.col("id").alias("dst"),
-        F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_b"),
-    )
-    pairs = left.join(right, ["topic", "_b"]).where(F.col("src") >= F.col("dst"))
-    return pairs.select("src", "dst").distinct()
+    return shared_groups(members, "topic", "id", bucket_size).select("src", "dst")
 
 
 def ordered_pairs(edges: DataFrame) -> DataFrame:
@@ -184,33 +182,25 @@ def oriented_edges(edges: DataFrame, deg: DataFrame) -> DataFrame:
     )
 
 
-def triangles(edges: DataFrame) -> DataFrame:
-    """(x, y, z) once per triangle of the simple graph ``edges`` (src > dst)."""
-    edges = edges.checkpoint(eager=True)
-    deg = degrees(edges)
-    o = oriented_edges(edges, deg).checkpoint(eager=True)
-    o1 = o.select(F.col("a"), F.col("b").alias("y"))
-    o2 = o.select(F.col("a"), F.col("b").alias("z"))
-    wedges = o1.join(o2, "a").where(F.col("y") < F.col("z"))
-    # Closing edges are probed once per wedge; broadcast them when a bounded
-    # count proves the edge set small, else the semi-join shuffles.
-    closing = maybe_broadcast(edges.select(F.col("src").alias("_hi"), F.col("dst").alias("_lo")))
-    closed = wedges.join(
-        closing,
-        (F.greatest("y", "z") == F.col("_hi")) & (F.least("y", "z") == F.col("_lo")),
-        "left_semi",
-    )
-    return closed.select(F.col("a").alias("x"), "y", "z")
-
-
 def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(author, id, num_of_triangles) for every vertex, 0 when none."""
-    tri = triangles(simple_edges(edges))
-    corners = tri.select(F.explode(F.array("x", "y", "z")).alias("id"))
-    per = corners.groupBy("id").agg(F.count(F.lit(1)).alias("_t"))
-    return vertices.join(per, "id", "left").select(
-        "author", "id", F.coalesce("_t", F.lit(0)).cast("bigint").alias("num_of_triangles")
-    )
+    """(author, id, num_of_triangles) for every vertex, 0 when none.
+
+    Edges point to the end with the higher (degree, id).  The neighbours that an
+    edge's two ends both point to close a triangle with it, so each triangle is
+    found once, at its lowest edge, by intersecting two sorted arrays.
+    """
+    checkpoint_root(vertices.sparkSession)
+    simple = simple_edges(edges)
+    oriented = oriented_edges(simple, degrees(simple)).checkpoint()
+    ends = oriented.groupBy("a").agg(F.collect_list("b").alias("ends")).where(F.size("ends") > 0).checkpoint()
+    mine = ends.select("a", F.explode("ends").alias("b"), "ends")
+    theirs = maybe_broadcast(ends.select(F.col("a").alias("b"), F.col("ends").alias("others")))
+    closed = mine.join(theirs, "b").select("a", "b", F.array_intersect("ends", "others").alias("third")).where(F.size("third") > 0)
+    corners = closed.select(F.explode(F.concat(
+        F.array(F.struct(F.col("a").alias("id"), F.size("third").alias("n")), F.struct(F.col("b").alias("id"), F.size("third").alias("n"))),
+        F.transform("third", lambda c: F.struct(c.alias("id"), F.lit(1).alias("n"))))).alias("c")).select("c.*")
+    found = corners.groupBy("id").agg(F.sum("n").alias("_t"))
+    return vertices.join(found, "id", "left").select("author", "id", F.coalesce("_t", F.lit(0)).cast("bigint").alias("num_of_triangles"))
 
 
 def sampled_triangle_estimate(edges: DataFrame, draws: int = 100_000, seed: int = 11) -> DataFrame:

@@ -75,25 +75,26 @@ def top_cohort_words(counts: DataFrame, k: int = 40) -> DataFrame:
 
 
 def approx_top_words(words: DataFrame, k: int = 200, oversample: int = 4,
-                     tracked: int = 20_000) -> DataFrame:
-    """Approximate top-k words with counts, without a vocabulary-wide shuffle.
+                     tracked: int = 20_000, tolerance: float = 0.05) -> DataFrame:
+    """The top-k words with their counts, without a vocabulary-wide shuffle if that is safe.
 
     A frequent-items sketch (``approx_top_k``, merged from per-task partial
     sketches of at most ``tracked`` items) nominates ``oversample * k``
-    candidate words in one pass; a second scan counts only those (a
-    broadcast semi-join against that bounded list, aggregated map-side), so
-    the shuffles carry sketches and one row per candidate and task instead
-    of the whole vocabulary.  Counts of listed words are exact; a word can
-    only be missed when the sketch's error bound (about 3.5 / tracked of all
-    words) exceeds its lead over the candidates.
+    words in one pass, and a second one counts those.  The sketch also bounds
+    how frequent any other word can be.  If that is more than ``tolerance``
+    above the k-th count, as in a flat vocabulary, all words are counted.
     """
     n = oversample * k
-    sketch = words.agg(F.expr(f"approx_top_k(word, {n}, {tracked})").alias("_top"))
-    nominated = sketch.select(F.explode("_top").alias("_t")).select(F.col("_t.item").alias("word"))
-    counted = words.join(F.broadcast(nominated), "word", "left_semi").groupBy("word").agg(
-        F.count(F.lit(1)).cast("double").alias("count_est")
-    )
-    return counted.orderBy(F.col("count_est").desc(), F.col("word")).limit(k)
+    found, total = words.agg(F.expr(f"approx_top_k(word, {n}, {tracked})"), F.count("*")).first()
+    counted = word_counts(words.where(F.col("word").isin([r["item"] for r in found])))
+    top = counted.orderBy(F.col("count").desc(), F.col("word")).limit(k).select("word", F.col("count").cast("double").alias("count_est"))
+    counts = [r["count_est"] for r in top.collect()]
+    # The sketch may be wrong by 3.5 / tracked of all words, and leaves out words below twice that.
+    others = max(7 * total / tracked, found[-1]["count"] if len(found) == n else 0)
+    if len(counts) == k and others <= (1 + tolerance) * min(counts):
+        return top
+    every = word_counts(words).select("word", F.col("count").cast("double").alias("count_est"))
+    return every.orderBy(F.col("count_est").desc(), F.col("word")).limit(k)
 
 
 def topic_keywords(words: DataFrame, k: int = 10) -> DataFrame:

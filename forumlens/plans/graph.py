@@ -10,6 +10,7 @@ from forumlens.functions.dates import utc_date
 from forumlens.functions.text import content_words
 from forumlens.operators import graph
 from forumlens.operators.clean import clean_author
+from forumlens.operators.communities import communities
 from forumlens.operators.keywords import term_frequencies, top_keywords
 from forumlens.operators.ranking import top_k_per_group
 from forumlens.operators.sizing import maybe_broadcast
@@ -327,3 +328,25 @@ def community_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timed.groupBy("component", utc_date(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct(clean_author(F.col("author"))).alias("authors")
     )
+
+
+def author_communities(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """(author, community): groups of authors who mostly post together, each
+    named after its first author.  Writes the 20 most used words of each group
+    to ``out``/keywords.
+
+    Unlike a component, which holds everyone linked through others, a group's
+    members share more topics with each other than with the rest.  Placeholder
+    authors are nobody.
+    """
+    out = out or work_dir(spark, "communities")
+    posts = table(spark, tables_dir, "forum_posts").withColumn("author", clean_author(F.col("author")))
+    g = AuthorGraph(posts)
+    names = g.vertices.select(F.col("id").alias("community"), F.col("author").alias("_name"))
+    groups = (
+        communities(g.members).join(maybe_broadcast(names), "community").select("id", F.col("_name").alias("community"))
+        .join(g.vertices, "id").select("author", "community").checkpoint()
+    )
+    words = _community_keywords(g, groups.withColumnRenamed("community", "component"), stop_list(spark, tables_dir), 20)
+    words.withColumnRenamed("component", "community").write.parquet(f"{out}/keywords")
+    return groups

@@ -11,7 +11,7 @@ from forumlens.functions.messages import json_field, parse_object
 from forumlens.operators import serving
 from forumlens.operators.ids import rank_rows
 from forumlens.operators.graph import complete_posts
-from forumlens.plans.common import table
+from forumlens.plans.common import stored_table, table
 from forumlens.session import work_dir
 from forumlens.sources import store as st
 
@@ -90,26 +90,19 @@ FROM c WHERE reason IS NULL
 """
 
 
-def _stored(spark: SparkSession, tables_dir: str, store: str, name: str) -> DataFrame:
-    """A table of the serving store, which starts as the input table."""
-    if st.current_path(spark, store, name) is None:
-        st.publish_version(table(spark, tables_dir, name), store, name)
-    return st.read_current(spark, store, name)
-
-
 def accept_submissions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Validate submitted posts; append accepted ones to the post table of
     ``store``, with ids after its largest, and write the rejected ones with
     their reason."""
     store = store or work_dir(spark, "accept_submissions")
-    posts = _stored(spark, tables_dir, store, "topic_posts")
+    posts = stored_table(spark, tables_dir, store, "topic_posts")
     checked = serving.check_submissions(
-        table(spark, tables_dir, "post_submissions"), _stored(spark, tables_dir, store, "forum_users"),
-        _stored(spark, tables_dir, store, "forum_topics"),
+        table(spark, tables_dir, "post_submissions"), stored_table(spark, tables_dir, store, "forum_users"),
+        stored_table(spark, tables_dir, store, "forum_topics"),
     ).checkpoint(eager=True)
     accepted = serving.accept(checked, posts.select(F.max("post_id")).scalar()).checkpoint(eager=True)
-    accepted.select("post_id", "content", "topic_id", "user_id").write.mode("append").parquet(
-        st.current_path(spark, store, "topic_posts"))
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in posts.schema if f.name not in accepted.columns]
+    accepted.select("*", *others).select(*posts.columns).write.mode("append").parquet(st.current_path(spark, store, "topic_posts"))
     st.write_table(checked.where(F.col("reject_reason").isNotNull()), store, "rejected_submissions", mode="append")
     return accepted
 
@@ -126,12 +119,11 @@ def cascade_removals(spark: SparkSession, tables_dir: str, store: str | None = N
     the tables of ``store``; readers see each old or new table whole."""
     store = store or work_dir(spark, "cascade_removals")
     removals = table(spark, tables_dir, "removals")
-    users = _stored(spark, tables_dir, store, "forum_users").join(serving.removed_ids(removals, "user_id"), "user_id", "left_anti")
-    topics = _stored(spark, tables_dir, store, "forum_topics").join(serving.removed_ids(removals, "topic_id"), "topic_id", "left_anti")
-    posts = serving.cascade_delete(_stored(spark, tables_dir, store, "topic_posts"), removals)
-    st.publish_version(users, store, "forum_users")
-    st.publish_version(topics, store, "forum_topics")
-    st.publish_version(posts.select("post_id", "content", "topic_id", "user_id"), store, "topic_posts")
+    users = stored_table(spark, tables_dir, store, "forum_users").join(serving.removed_ids(removals, "user_id"), "user_id", "left_anti")
+    topics = stored_table(spark, tables_dir, store, "forum_topics").join(serving.removed_ids(removals, "topic_id"), "topic_id", "left_anti")
+    stored = stored_table(spark, tables_dir, store, "topic_posts")
+    posts = serving.cascade_delete(stored, removals)
+    st.publish_together({"forum_users": users, "forum_topics": topics, "topic_posts": posts.select(*stored.columns)}, store)
     return st.read_current(spark, store, "topic_posts")
 
 
@@ -145,7 +137,7 @@ def user_post_counts(spark: SparkSession, tables_dir: str, store: str | None = N
     """Per-user post counts, published to ``store`` as a new version that
     replaces the previous one for readers all at once."""
     store = store or work_dir(spark, "user_post_counts")
-    counts = serving.post_counts(_stored(spark, tables_dir, store, "forum_users"), _stored(spark, tables_dir, store, "topic_posts"))
+    counts = serving.post_counts(stored_table(spark, tables_dir, store, "forum_users"), stored_table(spark, tables_dir, store, "topic_posts"))
     st.publish_version(counts, store, "post_count")
     return st.read_current(spark, store, "post_count")
 

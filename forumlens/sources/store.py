@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 POINTER = "_CURRENT-"
+# Versions of tables that were published together, and the file that completes them.
+TOGETHER, COMPLETE = "-together", "_COMPLETE-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,37 +40,56 @@ def write_table(df: DataFrame, store: str, name: str, mode: str = "overwrite",
     return path
 
 
+def _new_version() -> str:
+    return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _create_file(spark: SparkSession, folder: str, name: str) -> None:
+    """Create an empty file.  It is renamed to a name that does not exist yet,
+    which is atomic on HDFS-like file systems."""
+    fs, _, jvm = _fs(spark, folder)
+    tmp = jvm.org.apache.hadoop.fs.Path(folder + f"/_tmp-{uuid.uuid4().hex}")
+    fs.create(tmp, True).close()
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(folder + "/" + name)):
+        raise RuntimeError(f"could not publish {folder}/{name}")
+
+
 def publish_version(df: DataFrame, store: str, name: str) -> str:
     """Write a new version of table ``name`` and switch readers to it at once.
 
-    The pointer is a new file whose name sorts after every earlier pointer;
-    it is written under a temporary name and renamed to a name that does not
-    exist yet, which is atomic on HDFS-like file systems.
+    The pointer is a new file whose name sorts after every earlier pointer.
     """
-    spark = df.sparkSession
-    base = table_dir(store, name)
-    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    base, version = table_dir(store, name), _new_version()
     df.write.mode("errorifexists").parquet(base + "/" + version)
-    fs, _, jvm = _fs(spark, base)
-    tmp = jvm.org.apache.hadoop.fs.Path(base + f"/_tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    target = jvm.org.apache.hadoop.fs.Path(base + "/" + POINTER + version)
-    if not fs.rename(tmp, target):
-        raise RuntimeError(f"could not publish {name}")
+    _create_file(df.sparkSession, base, POINTER + version)
     return base + "/" + version
 
 
+def publish_together(tables: dict[str, DataFrame], store: str) -> None:
+    """Write new versions of several tables and switch readers to all of them at once.
+
+    Their pointers count only from the moment when one more file, in the
+    store itself, says that all are complete.
+    """
+    spark, version = next(iter(tables.values())).sparkSession, _new_version() + TOGETHER
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(table_dir(store, name) + "/" + version)
+        _create_file(spark, table_dir(store, name), POINTER + version)
+    _create_file(spark, store.rstrip("/"), COMPLETE + version)
+
+
 def current_path(spark: SparkSession, store: str, name: str) -> str | None:
     """Folder of the newest published version of a table, or None without one."""
     base = table_dir(store, name)
-    fs, hpath, _ = _fs(spark, base)
+    fs, hpath, jvm = _fs(spark, base)
     if not fs.exists(hpath):
         return None
     names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-    pointers = sorted(n for n in names if n.startswith(POINTER))
-    return base + "/" + pointers[-1][len(POINTER):] if pointers else None
+    for version in sorted((n[len(POINTER):] for n in names if n.startswith(POINTER)), reverse=True):
+        complete = jvm.org.apache.hadoop.fs.Path(store.rstrip("/") + "/" + COMPLETE + version)
+        if not version.endswith(TOGETHER) or fs.exists(complete):
+            return base + "/" + version
+    return None
 
 
 def read_current(spark: SparkSession, store: str, name: str) -> DataFrame:

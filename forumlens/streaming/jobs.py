@@ -6,9 +6,8 @@ checkpoint folder, so a stopped job resumes where it left off:
 
 * :func:`archive` appends decoded posts to a date-partitioned table through
   the exactly-once file sink;
-* :func:`leaderboard` keeps per-window author counts (complete mode, as the
-  live dashboard needs late posts to count) and publishes the ten-row
-  leaderboard of the closed windows every trigger;
+* :func:`leaderboard` keeps per-window author counts and publishes the ten-row
+  leaderboard of the closed windows every trigger, at the cost of what changed;
 * :func:`console_top` prints the ten largest window counts per micro-batch;
 * :func:`bounded_windows` counts with a watermark in append mode, so each
   window is written once when final and state is dropped after it.
@@ -85,25 +84,41 @@ def leaderboard_messages(counts: DataFrame, as_of: dt.datetime, k: int = 10) ->
 def leaderboard(messages: DataFrame, sink: str, checkpoint: str, trigger: str = "1 minute",
                 available_now: bool = False, k: int = 10,
                 clock: Callable[[], dt.datetime] | None = None,
-                sink_format: str = "text", sink_options: dict[str, str] | None = None) -> StreamingQuery:
+                sink_format: str = "text", sink_options: dict[str, str] | None = None, late: str = "1 day") -> StreamingQuery:
     """Per-window author counts; every trigger publishes the leaderboard of
     the closed windows as of the trigger time.
 
+    Posts count when they are up to ``late`` behind the newest one; counts of
+    older windows leave the state.  A trigger ranks only the counts that it
+    changed and those of the windows that the last leaderboard reached back to,
+    kept in ``<checkpoint>-recent``.  Older windows can't come back to the
+    leaderboard, since counts never fall.
+
     With ``sink_format="kafka"`` the messages go to a Kafka topic; otherwise
     each batch's messages are written to ``sink/batch=<id>`` (replays
     overwrite the same folder).
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
-    counts = windows.sliding_counts(windows.decode_posts(messages), "author")
+    posts = windows.decode_posts(messages).withWatermark("ts", late)
+    counts = windows.sliding_counts(posts, "author")
+    recent_path = checkpoint.rstrip("/") + "-recent/batch="
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out = leaderboard_messages(batch, clock(), k)
+        now, recent = clock(), batch.where(F.col("author").isNotNull())
+        if batch_id:
+            recent = recent.unionByName(batch.sparkSession.read.schema(recent.schema).parquet(f"{recent_path}{batch_id - 1}"))
+        recent = recent.groupBy("window_start", "window_end", "author").agg(F.max("count").alias("count")).persist()
+        shown = windows.latest_leaderboard(recent, now, k).agg(F.count("*"), F.min("window_start")).first()
+        needed = recent.where(F.col("window_start") >= F.lit(shown[1])) if shown[0] == k else recent
+        needed.write.mode("overwrite").parquet(f"{recent_path}{batch_id}")
+        out = leaderboard_messages(recent, now, k)
         if sink_format == "kafka":
             out.write.format("kafka").options(**(sink_options or {})).save()
         else:
             out.coalesce(1).write.mode("overwrite").format(sink_format).save(f"{sink.rstrip('/')}/batch={batch_id}")
+        recent.unpersist()
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _start(writer, trigger, available_now, "live_author_leaderboard")
 
 

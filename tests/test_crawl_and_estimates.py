@@ -9,7 +9,7 @@ from forumlens.functions.text import content_words
 from forumlens.operators import crawl
 from forumlens.operators.clean import drop_incomplete
 from forumlens.operators.extract import extract
-from forumlens.operators.keywords import word_counts
+from forumlens.operators.keywords import approx_top_words, word_counts
 from forumlens.plans import graph as gp
 from forumlens.plans import keywords as kp
 from forumlens.plans import messages as mp
@@ -45,16 +45,16 @@ def test_crawl_reach_matches_bfs(spark, sf001):
     assert len(urls) >= len(got)
 
 
-def test_crawl_reach_small_hops(spark):
+def test_crawl_reach_takes_the_shortest_way(spark):
     links = spark.createDataFrame([("s", "a"), ("a", "b"), ("b", "c"), ("s", "c"), ("c", "d"), ("x", "y")], "src_url string, dst_url string")
     seeds = spark.createDataFrame([("s",)], "url string")
-    got = {r.url: r.depth for r in crawl.reachable(seeds, links, hops_per_round=2).collect()}
+    got = {r.url: r.depth for r in crawl.reachable(seeds, links).collect()}
     assert got == {"s": 0, "a": 1, "c": 1, "b": 2, "d": 2}
 
 
 def test_crawl_reach_with_back_links(spark):
-    """Back-links to the seed and to earlier pages, a self-loop and a cycle
-    longer than a round must not change depths."""
+    """Back-links to the seed and to earlier pages, a self-loop and cycles
+    must not change depths."""
     pairs = [("s", "p1"), ("p1", "p2"), ("p2", "p3"), ("p3", "p4"), ("p4", "p5"), ("p5", "p6"),
              ("p2", "s"), ("p4", "p1"), ("p6", "p6"), ("p6", "p2"), ("s", "t1"), ("t1", "t2"),
              ("t2", "s"), ("p3", "t2"), ("q", "p1")]
@@ -71,15 +71,20 @@ def test_crawl_reach_with_back_links(spark):
             if v not in want:
                 want[v] = want[u] + 1
                 queue.append(v)
-    for hops in (1, 2, 3, 8):
-        got = {r.url: r.depth for r in crawl.reachable(seeds, links, hops_per_round=hops).collect()}
-        assert got == want, hops
-    # one hop a round with compaction every two rounds: the visited set is
-    # rewritten mid-search and still gives the same depths
-    got = {r.url: r.depth for r in crawl.reachable(seeds, links, hops_per_round=1, compact_every=2).collect()}
+    got = {r.url: r.depth for r in crawl.reachable(seeds, links).collect()}
     assert got == want
 
 
+def test_long_chains_take_few_rounds(spark):
+    """A listing of 40 pages, each with a thread; one thread has 5,000 pages,
+    and one of its pages links back to the start."""
+    pairs = [(f"l{i}", f"l{i + 1}", 2) for i in range(39)] + [(f"l{i}", f"t{i}-1", 1) for i in range(40)]
+    pairs += [(f"t7-{i}", f"t7-{i + 1}", 1) for i in range(1, 5000)] + [("t7-5000", "l0", 1)]
+    links = spark.createDataFrame(pairs, "src_url string, dst_url string, position int")
+    got = {r.url: r.depth for r in crawl.reachable(spark.createDataFrame([("l0",)], "url string"), links).collect()}
+    assert got == {f"l{i}": i for i in range(40)} | {f"t{i}-1": i + 1 for i in range(40)} | {f"t7-{i}": 7 + i for i in range(1, 5001)}
+
+
 def test_approx_topic_reach(spark, sf001):
     est = {r.topic: r.authors_est for r in gp.approx_topic_reach(spark, sf001).collect()}
     posts = drop_incomplete(read_table(spark, sf001, "forum_posts"))
@@ -123,3 +128,11 @@ def test_sampled_triangle_estimate(spark, sf001):
     assert within >= 2
     est = gp.approx_triangle_total(spark, sf001).first().triangles_est
     assert abs(est - exact) <= 0.10 * exact
+
+
+def test_flat_vocabulary_loses_no_frequent_word(spark):
+    """300 words a little above 100,000 others, too close for the sketch to tell apart."""
+    words = spark.range(100_000).select(F.explode(F.sequence(F.lit(1), F.when(F.col("id") < 300, 12).otherwise(10))), F.concat(F.lit("w"), "id").alias("word"))
+    got = approx_top_words(words.select("word"), k=300).collect()
+    assert {(r.word, r.count_est) for r in got} == {(f"w{i}", 12.0) for i in range(300)}
+    assert approx_top_words(words.limit(0).select("word")).count() == 0

@@ -37,6 +37,6 @@ def test_entity_listing_names_unknown_fields(spark, sf0001):
 def test_only_whole_json_objects_parse(spark):
     # Made-up messages, most of them broken on purpose.
     good = ['{"topic": "T"}', ' {"topic": "a]b", "author": null} ']
-    bad = ["{'topic': 'T'}", '{"topic": "T"} junk', '{"topic": "T"},{"topic": "U"}', '{"topic": "T', "", None, "[]", "7", '{"a": 1}\n{"b": 2}']
+    bad = ['{"topic": "T"}]', '{"topic": "T"}] junk', "{'topic': 'T'}", '{"topic": "T"} junk', '{"topic": "T"},{"topic": "U"}', '{"topic": "T', "", None, "[]", "7", '{"a": 1}\n{"b": 2}']
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, v string")
     assert [r["i"] for r in rows.where(parse_object(F.col("v")).isNotNull()).orderBy("i").collect()] == [0, 1]
