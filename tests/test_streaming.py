@@ -67,7 +67,8 @@ def test_leaderboard_over_many_batches_equals_batch(spark, sf001, tmp_path):
     q = jobs.leaderboard(read_stream_table(spark, tables, "post_stream", max_files_per_trigger=1), sink, ck,
                          available_now=True)
     q.awaitTermination()
-    assert len([d for d in os.listdir(sink) if d.startswith("batch=")]) == 5
+    # One batch for each file, and one without posts that moves the watermark.
+    assert len([d for d in os.listdir(sink) if d.startswith("batch=")]) == 6
     arrays = jobs.read_leaderboard(spark, sink).first()
     far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
     want = mp.latest_leaderboard(spark, sf001, as_of=far).orderBy("rank").collect()
