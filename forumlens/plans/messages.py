@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlens.plans.common import stop_list, table
 from forumlens.streaming import windows
@@ -151,6 +152,12 @@ def global_top_author_windows(spark: SparkSession, tables_dir: str, k: int = 10)
     return windows.global_top(author_window_counts(spark, tables_dir), "author", k)
 
 
+def _counts_before(spark: SparkSession, tables_dir: str, as_of: datetime) -> DataFrame:
+    """Author window counts of the posts before ``as_of``, all that closed windows hold."""
+    posts = windows.decode_posts(table(spark, tables_dir, "post_stream").where(F.col("msg_time") < windows.as_of_literal(as_of)))
+    return windows.sliding_counts(posts, "author")
+
+
 CLOSED_WINDOW_COUNTS_SQL = f"""
 SELECT *, TIMESTAMPTZ '2024-03-04 20:00:00+00' AS as_of FROM ({AUTHOR_WINDOW_COUNTS_SQL}) c
 WHERE window_end < TIMESTAMPTZ '2024-03-04 20:00:00+00'
@@ -159,7 +166,7 @@ WHERE window_end < TIMESTAMPTZ '2024-03-04 20:00:00+00'
 
 def closed_window_counts(spark: SparkSession, tables_dir: str, as_of: datetime = CHECK_AS_OF) -> DataFrame:
     """Author window counts of windows that ended before ``as_of``."""
-    return windows.closed_windows(author_window_counts(spark, tables_dir), as_of)
+    return windows.closed_windows(_counts_before(spark, tables_dir, as_of), as_of)
 
 
 LATEST_LEADERBOARD_SQL = f"""
@@ -172,7 +179,7 @@ ORDER BY window_start DESC, count DESC, author LIMIT 10
 
 def latest_leaderboard(spark: SparkSession, tables_dir: str, as_of: datetime = CHECK_AS_OF, k: int = 10) -> DataFrame:
     """Leaderboard of the closed windows at ``as_of``: newest window first."""
-    return windows.latest_leaderboard(author_window_counts(spark, tables_dir), as_of, k)
+    return windows.latest_leaderboard(_counts_before(spark, tables_dir, as_of), as_of, k)
 
 
 def approx_window_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
