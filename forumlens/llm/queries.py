@@ -28,7 +28,7 @@ def licence_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in each document: how many, where, and which."""
     found = licences.scan_licences(read_table(spark, tables_dir, "documents"))
     base = [x.label for x in licences.BASE_LICENCES]
-    names = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    names = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
     return found.withColumn("_base", F.filter("matches", lambda m: m["label"].isin(base))).select(
         "doc_id", "n_words",
         F.size("_base").cast("long").alias("n_base"),

@@ -30,7 +30,7 @@ def plain_clusters(vectors, k, rounds):
     """{id: (cluster, distance, centroid)} by exhaustive search with Python's integers."""
     order = sorted(vectors, key=lambda i: hashlib.sha256(f"2:{i}".encode()).hexdigest())
     centroids = [vectors[i] for i in order[:k]]
-    near = lambda v: min((sum((a - b) ** 2 for a, b in zip(v, c)), n) for n, c in enumerate(centroids))
+    near = lambda v: min((sum((a - b) ** 2 for a, b in zip(v, c)), n) for n, c in enumerate(centroids))
     for _ in range(rounds):
         members = defaultdict(list)
         for v in vectors.values():
@@ -74,9 +74,9 @@ def plain_divergence(rows, min_documents):
         spread = Counter(t for docs in groups.values() for words in docs for t in set(words))
         kept = [t for t, n in spread.items() if n >= min_documents]
         count = {s: Counter(t for words in docs for t in words if spread[t] >= min_documents) for s, docs in groups.items()}
-        share = lambda c: {t: 1 + 10**9 * (c[t] + 2) // (sum(c.values()) + 2 * len(kept)) for t in kept}
+        share = lambda c: {t: 1 + 10**9 * (c[t] + 2) // (sum(c.values()) + 2 * len(kept)) for t in kept}
         p, q = {s: share(c) for s, c in count.items()}, share(sum(count.values(), Counter()))
-        f = lambda a, b: (a - b) ** 2 // (a + b)
+        f = lambda a, b: (a - b) ** 2 // (a + b)
         for s in groups:
             pair = [(-sum(f(p[s][t], p[o][t]) for t in kept), o.encode()) for o in groups if o != s]
             term = [(-f(p[s][t], q[t]), t.encode()) for t in kept if count[s][t] and p[s][t] > q[t]]

@@ -18,7 +18,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, id long, spans s
 def made_up_texts() -> list[str | None]:
     rng = random.Random(3)
     words = ["alpha", "Beta", "gamma,", "delta", "épsilon", "zeta", "eta", "theta"] + [f"w{i}" for i in range(400)]
-    line = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    line = lambda n: " ".join(rng.choice(words) for _ in range(n))
     shared = line(30)
     base = [line(60) for _ in range(8)]
     near = base[0].replace(base[0].split()[30], "changed", 1)
