@@ -8,6 +8,7 @@ document id let a lookup skip all stripes and row groups without it.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import zlib
@@ -54,8 +55,7 @@ class WordIds:
         from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
-        special = [re.escape(t.content.lower().encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile(b"|".join(special) or b"(?!)")
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self.by_word = self._ids(b"Ab, c's \n 12  D") == b"".join(map(self._ids, (b"ab", b",", b"c's", b"12", b"d")))
         if self.by_word:
@@ -71,6 +71,13 @@ class WordIds:
 
     def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of ``words``, put together from those of their parts."""
+        gc.disable()  # many small objects and no cycles: looking for garbage takes a tenth of the time
+        try:
+            self._learn_parts(words)
+        finally:
+            gc.enable()
+
+    def _learn_parts(self, words: set[bytes]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         cut = {word: _PARTS.findall(word.lower()) for word in words if word not in self.known}
@@ -98,7 +105,8 @@ class WordIds:
         held: list[list[bytes]] = []
         size = 0
         for text in texts:
-            whole = not self.by_word or self.special.search(text.lower())
+            lower = text.lower()
+            whole = not self.by_word or any(special in lower for special in self.special)
             if whole or size + len(text) > TEXT_BYTES:
                 yield from self._looked_up(held)
                 held, size = [], 0
