@@ -5,9 +5,9 @@ import random
 
 import pytest
 
-from forumlens.operators import graph
+from forumlens.operators import graph, links
 from forumlens.operators.ids import rank_ids
-from forumlens.plans.graph import AuthorGraph, _component_summary
+from forumlens.plans.graph import AuthorGraph, _component_summary, _graph_summary
 
 SCHEMA = "topic string, author string, content string"
 
@@ -106,3 +106,29 @@ def test_empty_graph(spark):
     s = _component_summary(g.components()).first()
     assert tuple(s) == (0, 0, 0, 0)
     assert graph.sampled_triangle_estimate(g.edges).first().triangles_est == 0.0
+
+
+def test_links_and_triangles_of_a_topic_where_everybody_writes(spark):
+    # 4,000 authors share a topic: 8 million pairs and 11 billion triangles.
+    rows = [("hello", f"a{i:04d}", "x") for i in range(4000)] + [("few", a, "x") for a in ("a0000", "b", "c")]
+    g = AuthorGraph(spark.createDataFrame(rows, SCHEMA))
+    inside = 3999 * 3998 // 2
+    found = {r.author: r.num_of_triangles for r in g.triangles().collect()}
+    assert (found.pop("a0000"), found.pop("b"), found.pop("c")) == (inside + 1, 1, 1) and set(found.values()) == {inside}
+    pairs = 4000 * 3999 // 2 + 3
+    assert tuple(_graph_summary(g).first()) == (4002, 2 * pairs + 4002, pairs + 4002)
+    assert g.links.triangle_estimate(1000, 1).first()[0] == pytest.approx(4000 * inside / 3 + 1)
+
+
+@pytest.mark.parametrize("large", [0, 2])
+def test_triangles_of_small_links_in_several_tasks(spark, monkeypatch, large):
+    monkeypatch.setattr(graph, "LARGE_TOPICS", large)
+    monkeypatch.setattr(links, "LARGE_TOPICS", large)
+    monkeypatch.setattr(links, "TASK_LINKS", 100)
+    monkeypatch.setattr(links, "WEDGES", 50)
+    rows = _posts(7, n_posts=200, n_authors=40, n_topics=25)
+    _, edges, _, tri = _brute(rows)
+    g = AuthorGraph(spark.createDataFrame(rows, SCHEMA))
+    assert {r.id: r.num_of_triangles for r in g.triangles().collect()} == tri
+    assert sorted(map(tuple, g.edges.collect())) == sorted(edges)
+    assert _graph_summary(g).first().canonical_edges == len(edges)
