@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from forumlens.operators import communities as communities_module
 from forumlens.operators import graph
 from forumlens.operators.communities import communities
 from forumlens.operators.related import related, suggestions
@@ -140,3 +141,12 @@ def test_hidden_topics_are_found_more_often_than_by_popularity(spark, data_root,
         first = [t for t in popular[:len(rest) + 10] if t not in rest][:10]
         hits += topic in first
     assert tested == len(hidden) >= 1000 and found >= 1.5 * hits / tested
+
+
+def test_crowded_topics_lead_to_as_good_communities(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(communities_module, "CROWD", 30)
+    groups = dict(map(tuple, author_communities(spark, sf001, str(tmp_path)).collect()))
+    posts = spark.read.parquet(os.path.join(sf001, "forum_posts.parquet")).where(
+        "topic is not null and author not in ('', 'Null') and content is not null")
+    links = links_of({tuple(r) for r in posts.select("topic", "author").distinct().collect()})
+    assert modularity(links, groups) >= 0.95 * modularity(links, plain_louvain(links, groups))
