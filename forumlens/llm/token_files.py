@@ -12,7 +12,7 @@ import gc
 import os
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from forumlens.llm.textbytes import word_lists
 STRIPE_BYTES = 32 << 20
 # Documents in a row group, the least that a lookup reads.
 GROUP_ROWS = 1_000
-# Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
+# Distinct words whose ids a Python worker remembers, about 200 bytes each.
+REMEMBERED_WORDS = 700_000
 # New words encoded together, and bytes of text whose words are looked up together.
 ENCODED_TOGETHER, TEXT_BYTES = 1_000, 1 << 20
 # Text is cut at white space, and between a small ASCII letter and ASCII that is
@@ -119,6 +119,27 @@ class WordIds:
                 size += len(text)
         yield from self._looked_up(held)
 
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of a column; a null text has none."""
+        return self.encode(text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+
+
+def shared_words(spark: SparkSession, tokenizer_file: str) -> Callable[[], WordIds]:
+    """A function that gives tasks their :class:`WordIds`.
+
+    A Python worker keeps a broadcast value from task to task, and with it the
+    words that it has learned.
+    """
+    with open(tokenizer_file, encoding="utf-8") as f:
+        kept = spark.sparkContext.broadcast({"definition": f.read()})
+
+    def words() -> WordIds:
+        if "words" not in kept.value:
+            kept.value["words"] = WordIds(kept.value["definition"])
+        return kept.value["words"]
+
+    return words
+
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -128,12 +149,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     them; a null id comes first, and repeated ids stand together, ordered by
     text.  Null and empty texts have the end id alone.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = f.read()
+    tokenizer = shared_words(docs.sparkSession, tokenizer_file)
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, before = WordIds(definition), 0
+        words, before = tokenizer(), 0
 
         def rows(ids: pa.Array, coded: list[bytes]) -> pa.RecordBatch:
             nonlocal before
@@ -146,8 +166,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
         for batch in batches:
             at, size, coded = 0, 0, []
-            texts = (text.as_py() or b"" for text in batch.column(1).cast(pa.large_binary()))
-            for row, ids in enumerate(words.encode(texts), 1):
+            for row, ids in enumerate(words.encode_column(batch.column(1)), 1):
                 coded.append(ids + end)
                 size += len(coded[-1])
                 if size >= BATCH_BYTES or row == len(batch):

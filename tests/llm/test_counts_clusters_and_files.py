@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +139,17 @@ def test_repeated_null_ids_and_no_documents(spark, tmp_path):
     assert [(r["doc_id"], r["start"], r["n_tokens"]) for r in got] == [(None, 0, 1), (None, 1, 2), (2, 3, 2), (2, 5, 3)]
     token_files.write_token_files(docs.limit(0), str(tmp_path / "none"), path)
     assert token_files.with_checksums(token_files.read_token_files(spark, str(tmp_path / "none"))).count() == 0
+
+
+def test_workers_keep_the_words_that_earlier_tasks_learned(spark):
+    words = token_files.shared_words(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+    def known(batches):
+        for batch in batches:
+            before = len(words().known)
+            list(words().encode_column(pa.array(["some words", None])))
+            yield pa.RecordBatch.from_pydict({"before": [before] * len(batch)})
+
+    # Far more tasks than workers.
+    found = spark.range(64, numPartitions=64).mapInArrow(known, "before long").collect()
+    assert len(found) == 64 and max(r["before"] for r in found) == 2
