@@ -10,7 +10,6 @@ of the corpus.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -20,92 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.llm.textbytes import LOWER, SPACES, find_words, text_chunks
+from forumlens.llm.token_files import BATCH_BYTES, shared_words
 from forumlens.session import checkpoint_root
 
 SEQUENCE_TOKENS = 4096
 # Pieces packed together in one task.
 BLOCK_PIECES = 25_000
-# Distinct word parts whose ids a task remembers.
-MAX_REMEMBERED = 200_000
-ENCODED_TOGETHER = 1_000
-# Text bytes tokenised at a time.
-ENCODED_BYTES = 1 << 19
 
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
-_ASCII_LETTER = np.zeros(256, bool)
-_ASCII_LETTER[97:123] = True
-_ASCII_OTHER = ~_ASCII_LETTER & ~SPACES
-_ASCII_OTHER[128:] = False
-_BEFORE_LETTER = _ASCII_OTHER.copy()
-_BEFORE_LETTER[ord("'")] = False  # contractions such as 's stay whole
-
-
-class WordTokenizer:
-    """Ids of whole texts, encoding each distinct word part only once.
-
-    Tokenizers that drop white space encode words apart, and letters apart
-    from ASCII punctuation.  Texts with a special token's own string, and
-    tokenizers of other kinds, are encoded as a whole.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads only take memory
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_word = self._ids("Abc, d's 12") == sum(map(self._ids, ("abc", ",", "d", "'s", "12")), [])
-        self._forget()
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.begin = np.zeros(1, np.int64)  # of each known part's ids, and their end
-        self.ids = np.zeros(0, np.uint32)
-
-    def _slots(self, hashes: np.ndarray, texts) -> np.ndarray:
-        """Places in ``begin`` of distinct parts; ``texts(i)`` gives the i-th part."""
-        slots = np.fromiter((self.known.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
-        new = np.flatnonzero(slots < 0)
-        if len(new):
-            coded = []
-            for at in range(0, len(new), ENCODED_TOGETHER):  # encodings are large while they last
-                some = [texts(i) for i in new[at:at + ENCODED_TOGETHER]]
-                coded += [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            slots[new] = np.arange(len(self.known), len(self.known) + len(new))
-            self.known.update(zip(hashes[new].tolist(), slots[new].tolist()))
-            ends = self.begin[-1] + np.cumsum([len(x) for x in coded])
-            self.begin = np.concatenate([self.begin, ends])
-            self.ids = np.concatenate([self.ids, np.array([i for x in coded for i in x], np.uint32)])
-        return slots
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        raw = data.tobytes()
-        odd = not self.by_word or any(s in raw for s in self.special)
-        lower = LOWER[data]
-        breaks = np.zeros(len(data), bool)
-        before, here = lower[:-1], lower[1:]
-        breaks[1:] = _ASCII_LETTER[before] & _ASCII_OTHER[here] | _BEFORE_LETTER[before] & _ASCII_LETTER[here]
-        parts = find_words(lower, offsets, breaks=breaks)
-        if len(self.known) > MAX_REMEMBERED:
-            self._forget()
-        hashes, first, place = np.unique(parts.hashes(), return_index=True, return_inverse=True)
-        slots = self._slots(hashes, lambda i: lower[parts.start[first[i]]:parts.end[first[i]]].tobytes().decode())[place]
-        sizes = self.begin[slots + 1] - self.begin[slots]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.begin[slots] - ends[:-1], sizes) + np.arange(ends[-1])]
-        for i in range(len(offsets) - 1):
-            text = raw[offsets[i]:offsets[i + 1]] if odd else b""
-            if odd and (not self.by_word or any(s in text for s in self.special)):
-                yield np.array(self._ids(text.decode()), np.uint32)
-            else:
-                yield ids[ends[parts.first[i]]:ends[parts.first[i + 1]]]
-
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = SEQUENCE_TOKENS,
                  id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
@@ -116,27 +38,32 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity
     ``keep_ids`` adds the ids themselves.  Null and empty texts have the end id
     alone.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = f.read()
+    tokenizer = shared_words(docs.sparkSession, tokenizer_file)
+    end = np.array([end_id], "<u4").tobytes()
+
+    def rows(ids: pa.Array, found: list[tuple], tokens: list[bytes]) -> pa.RecordBatch:
+        at, piece, start, length, crc = (np.array(x, np.int64) for x in zip(*found))
+        columns = [ids.take(pa.array(at)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc))]
+        if keep_ids:
+            ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(tokens), "<i4"))))
+        return pa.RecordBatch.from_arrays(columns, names=names)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        words = tokenizer()
         for batch in batches:
-            for row, _, data, offsets in text_chunks(batch.column(1), ENCODED_BYTES):
-                out: list[tuple] = []
-                tokens: list[np.ndarray] = []
-                for at, ids in enumerate(tokenizer.encode(data, offsets), row):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    for piece, start in enumerate(range(0, len(ids), capacity)):
-                        part = ids[start:start + capacity]
-                        out.append((at, piece, start, len(part), zlib.crc32(part.tobytes())))
-                        if keep_ids:
-                            tokens.append(part)
-                rows = [np.array(x, np.int64) for x in zip(*out)]
-                columns = [batch.column(0).take(pa.array(rows[0])), pa.array(rows[1].astype(np.int32)), *map(pa.array, rows[2:])]
-                if keep_ids:
-                    columns.append(pa.array([x.astype(np.int32) for x in tokens], pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+            size, found, tokens = 0, [], []
+            for row, ids in enumerate(words.encode_column(batch.column(1))):
+                ids += end
+                size += len(ids)
+                for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
+                    part = ids[4 * start:4 * (start + capacity)]
+                    found.append((row, piece, start, len(part) // 4, zlib.crc32(part)))
+                    if keep_ids:
+                        tokens.append(part)
+                if size >= BATCH_BYTES or row == len(batch) - 1:
+                    yield rows(batch.column(0), found, tokens)
+                    size, found, tokens = 0, [], []
 
     names = [id_col, "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, {PIECE_SCHEMA}" + ", ids array<int>" * keep_ids
