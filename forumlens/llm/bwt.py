@@ -1,107 +1,67 @@
-"""Burrows-Wheeler transforms of shards, merged without sorting suffixes again.
-
-A shard's strings end with a mark and count as rings, so every position has a
-row in the order of what follows it, and a predecessor row two symbols back.
-The merge starts with the shards' rows one after another and refines this
-interleaving: dealing the predecessors out by the two symbols they add orders
-them by that many more.  Rows that have not been told apart after ``depth``
-symbols share a prefix of that length; a row that is alone has no repeats, and
-neither have its predecessors, so both leave the merge.
+"""Sorted suffixes of shards, merged as Burrows-Wheeler transforms are.
+
+Each shard's suffixes are sorted once, by their first 8 bytes.  Interleaving the
+sorted shards gives intervals of suffixes with a common prefix.  A merge step
+goes from the suffixes of all intervals to their predecessors and deals these
+out by the bytes that they add, which keeps the order that the suffixes had.
+Since the intervals already order as many bytes as are known, each step doubles
+the prefix.  A suffix that is alone has no repeats, and neither have its
+predecessors, so both leave the merge.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 
-END = 255  # never a byte of UTF-8
-
-
-@dataclass
-class Transform:
-    """By row: its position, the one and two symbols before it, and the rows there."""
-
-    order: np.ndarray
-    last: np.ndarray
-    last_two: np.ndarray
-    back: np.ndarray
-    back_two: np.ndarray
-
-
-def transform(data: np.ndarray, offsets: np.ndarray) -> Transform:
-    """The transform of several strings, no two alike, each ending with ``END``."""
-    lengths = np.diff(offsets)
-    first, length = np.repeat(offsets[:-1], lengths), np.repeat(lengths, lengths)
-    place = np.arange(len(data)) - first
-
-    def ring(step: int) -> np.ndarray:
-        return first + (place + step) % length
+# Bytes that fit a 64-bit integer.
+SORTED_BYTES = 8
 
-    # Names of equal prefixes, of 8 symbols at first and then twice as many.
-    after = ring(1)
-    name = data.astype(np.uint64)
-    at = after
-    for _ in range(7):
-        name = name << np.uint64(8) | data[at]
-        at = after[at]
-    depth = 8
-    names, name = np.unique(name, return_inverse=True)
-    while depth < lengths.max(initial=1) and len(names) < len(data):
-        names, name = np.unique(name << 32 | name[ring(depth)], return_inverse=True)
-        depth *= 2
-    order = np.argsort(name, kind="stable")
-    row = np.empty_like(order)
-    row[order] = np.arange(len(order))
-    before, two = ring(-1), ring(-2)
-    last = data[before].astype(np.uint16)
-    return Transform(order, last[order], (data[two].astype(np.uint16) << 8 | last)[order], row[before][order], row[two][order])
 
-
-def merge(shards: list[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, number of its interval) in merged order, of rows that repeat.
-
-    Rows count on from shard to shard.  Those of an interval share their first
-    ``depth`` symbols; each step adds two, the first one if ``depth`` is odd.
-    """
-    starts = np.cumsum([0] + [len(s.order) for s in shards])
-    last, last_two = (np.concatenate([getattr(s, name) for s in shards]) for name in ("last", "last_two"))
-    back, back_two = (np.concatenate([getattr(s, name) + at for s, at in zip(shards, starts)]).astype(np.int32) for name in ("back", "back_two"))
-    row, interval = np.arange(starts[-1], dtype=np.int32), np.zeros(starts[-1], np.int32)
-    for step in range((depth + 1) // 2):
-        symbols, before = (last, back) if step == 0 and depth % 2 else (last_two, back_two)
-        added = symbols[row]
-        dealt = np.argsort(added, kind="stable")
-        row, interval, added = before[row[dealt]], interval[dealt], added[dealt]
-        new = np.ones(len(row) + 1, bool)
-        new[1:-1] = (added[1:] != added[:-1]) | (interval[1:] != interval[:-1])
-        shared = ~(new[:-1] & new[1:])
-        row, interval = row[shared], np.cumsum(new[:-1][shared], dtype=np.int32)
-    return row, interval
+def first_bytes(data: np.ndarray, count: int) -> np.ndarray:
+    """The next ``count`` bytes from each position, up to 8, as one integer that orders like them."""
+    packed = np.zeros(len(data), np.uint64)
+    for step in range(count):
+        packed <<= np.uint64(8)
+        packed[:len(data) - step] |= data[step:]
+    return packed
 
 
 def common_prefixes(data: np.ndarray, offsets: np.ndarray, depth: int, shard_of: np.ndarray) -> np.ndarray:
-    """A number for each position of several distinct strings: equal where the
-    next ``depth`` bytes are, and 0 where these don't repeat.
+    """A number for each position of several strings: equal where the next
+    ``depth`` bytes are, in their order, and 0 where these don't repeat or the string ends.
 
     ``shard_of`` puts each string into a shard.
     """
     lengths = np.diff(offsets)
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
+    known = min(SORTED_BYTES, depth)
+    first = first_bytes(data, known)
+    shard = np.where(place + known <= np.repeat(lengths, lengths), np.repeat(shard_of, lengths), -1)
+    shards = [np.flatnonzero(shard == number) for number in np.unique(shard_of)]
+    suffix = np.concatenate([np.zeros(0, np.int64), *(s[np.argsort(first[s])] for s in shards)])
+    # A stable sort merges runs that are sorted already.
+    suffix = suffix[np.argsort(first[suffix], kind="stable")]
+    suffix, interval = _shared(suffix, first[suffix])
+    while known < depth:
+        step = min(known, depth - known)
+        number = np.zeros(len(data), np.uint64)
+        number[suffix] = interval
+        inside = place[suffix] >= step
+        before = suffix[inside] - step
+        added = number[before] << np.uint64(32) | interval[inside]
+        repeats = number[before] > 0
+        before, added = before[repeats], added[repeats]
+        dealt = np.argsort(added)
+        suffix, interval = _shared(before[dealt], added[dealt])
+        known += step
     names = np.zeros(len(data), np.int64)
-    shards, places = [], []
-    for number in np.unique(shard_of):
-        strings = np.flatnonzero(shard_of == number)
-        size = lengths[strings] + 1
-        ends = np.concatenate([[0], np.cumsum(size)])
-        source = np.repeat(offsets[strings] - ends[:-1], size) + np.arange(ends[-1])
-        marked = np.full(ends[-1], END, np.uint8)
-        inside = np.ones(ends[-1], bool)
-        inside[ends[1:] - 1] = False
-        marked[inside] = data[source[inside]]
-        shards.append(transform(marked, ends))
-        places.append(np.where(inside, source, -1)[shards[-1].order])
-    row, interval = merge(shards, depth)
-    where = np.concatenate(places)[row]
-    real = where >= 0
-    names[where[real]] = interval[real]
+    names[suffix] = interval
     return names
+
+
+def _shared(suffix: np.ndarray, prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of sorted suffixes those whose prefix another one has, and the numbers of their intervals, from 1."""
+    new = np.ones(len(suffix) + 1, bool)
+    new[1:-1] = prefix[1:] != prefix[:-1]
+    shared = ~(new[:-1] & new[1:])
+    return suffix[shared], np.cumsum(new[:-1][shared], dtype=np.uint64)

@@ -2,8 +2,8 @@
 
 Stretches that can repeat come together in groups (see
 :mod:`forumlens.llm.passages`).  A group's stretches are dealt into shards; the
-shards' Burrows-Wheeler transforms are merged by refining their interleaving,
-and intervals with a common prefix as long as a string are its repeats.
+shards' sorted suffixes are merged (see :mod:`forumlens.llm.bwt`), and intervals
+with a common prefix as long as a string are its repeats.
 """
 
 from __future__ import annotations

@@ -39,6 +39,9 @@ KEY_BYTES = 4 << 20
 SAMPLED = 1 / 64
 PIECE_BYTES = 1 << 14
 
+# Tokens of a run up to which hashing it token by token is faster than by running sums.
+SHORT_RUN = 8
+
 NO_KEYS = np.zeros(0, np.uint64)
 
 
@@ -97,7 +100,7 @@ class Stretches:
 def _file_windows(values: np.ndarray, kind: Kind, run: int) -> tuple[np.ndarray, np.ndarray]:
     """Each window's key among its runs of ``run`` tokens, and marks for ``again``."""
     reach = kind.width - run + 1
-    if run == kind.run:
+    if run <= SHORT_RUN:
         runs = window_hashes(values, run)
     else:
         at = np.arange(len(values) - run + 1)

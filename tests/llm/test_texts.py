@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forumlens.llm import bytestrings, fingerprints, jaccard, language, licences, mixing, passages, quality, substrings
+from forumlens.llm import bwt, bytestrings, fingerprints, jaccard, language, licences, mixing, passages, quality, substrings
 
 SCHEMA = "doc_id long, text string, lang string, source string, id long, spans string"
 
@@ -69,6 +69,24 @@ def test_byte_strings_met_before_go(docs, width):
     assert all(sum(s["end"] - s["start"] for s in r["removed"]) == r["n_removed"] for r in got.values())
 
 
+@pytest.mark.parametrize("depth", [1, 7, 8, 13, 16, 21, 100])
+def test_merged_suffixes_are_numbered_in_their_order(depth):
+    rng = random.Random(depth)
+    strings = ["".join(rng.choices("ab", k=rng.randrange(150))) for _ in range(6)]
+    strings += [strings[0], "x" + strings[1] * 2, ""]
+    places = {}
+    for i, s in enumerate(strings):
+        for k in range(len(s) - depth + 1):
+            places.setdefault(s[k:k + depth], []).append((i, k))
+    repeated = sorted(prefix for prefix, found in places.items() if len(found) > 1)
+    offsets = np.cumsum([0, *map(len, strings)])
+    expected = np.zeros(offsets[-1], np.int64)
+    for number, prefix in enumerate(repeated, 1):
+        expected[[offsets[i] + k for i, k in places[prefix]]] = number
+    data = np.frombuffer("".join(strings).encode(), np.uint8)
+    assert bwt.common_prefixes(data, offsets, depth, np.arange(len(strings)) % 4).tolist() == expected.tolist()
+
+
 def strings_left(texts: dict[int, str], width: int) -> dict[int, bytes]:
     seen, left = set(), {}
     for i, text in sorted(texts.items()):
