@@ -8,18 +8,18 @@ document id let a lookup skip all stripes and row groups without it.
 
 from __future__ import annotations
 
-import gc
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumlens.llm.textbytes import word_lists
+from forumlens.llm.textbytes import text_chunks, word_lists
 
 STRIPE_BYTES = 32 << 20
 # Documents in a row group, the least that a lookup reads.
@@ -27,14 +27,14 @@ GROUP_ROWS = 1_000
 # Distinct words whose ids a Python worker remembers, about 200 bytes each.
 REMEMBERED_WORDS = 700_000
 # New words encoded together, and bytes of text whose words are looked up together.
-ENCODED_TOGETHER, TEXT_BYTES = 1_000, 1 << 20
-# Text is cut at white space, and between a small ASCII letter and ASCII that is
-# neither a letter nor an apostrophe: letters, other signs, or anything up to such a place.
-_SIGNS = rb"!-&(-@\[-`{-~"
-_PARTS = re.compile(
-    rb"[a-z\x80-\xff]++(?=\s|\Z|(?<=[a-z])[%b])|[%b]++(?=[\sa-z]|\Z)|\S+?(?=\s|\Z|(?<=[a-z])[%b]|(?<=[%b])[a-z])" % ((_SIGNS,) * 4))
-# Words of small Latin letters, in UTF-8.
-_PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+ENCODED_TOGETHER, TEXT_BYTES = 1_000, 8 << 20
+# Text is cut at white space, after a letter before any other ASCII sign or digit,
+# and before a letter after such a sign, unless that is an apostrophe.
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+_CUTS = (rf"([{_LETTER}])([!-@\[-`{{-~])", rf"([!-&(-@\[-`{{-~])([{_LETTER}])")
+_PLAIN = re.compile(f"[{_LETTER}]+")
+# Capitals with an accent that makes one character with the small letter only.
+_UNEVEN = "[HJTWY][\u0300-\u036f]"
 # Letters that stand for the invisible ones among their bytes in byte-level vocabularies.
 BYTE_LETTERS = {"\x9f": "\u0141", "\xa0": "\u0142", "\xad": "\u0143"}
 # Bytes of token ids handed to the writer at a time.
@@ -55,9 +55,9 @@ class WordIds:
         from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
-        self.by_word = self._ids(b"Ab, c's \n 12  D") == b"".join(map(self._ids, (b"ab", b",", b"c's", b"12", b"d")))
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
+        self.by_word = self._ids("Ab, c's \n 12  D") == b"".join(map(self._ids, ("ab", ",", "c", "'s", "12", "d")))
         if self.by_word:
             self.bare = Tokenizer(self.tokenizer.model)
             self.bare.pre_tokenizer = WhitespaceSplit()
@@ -66,62 +66,59 @@ class WordIds:
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def _ids(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Remember the ids of ``words``, put together from those of their parts."""
-        gc.disable()  # many small objects and no cycles: looking for garbage takes a tenth of the time
-        try:
-            self._learn_parts(words)
-        finally:
-            gc.enable()
-
-    def _learn_parts(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        cut = {word: _PARTS.findall(word.lower()) for word in words if word not in self.known}
-        new = [part for part in {part for parts in cut.values() for part in parts} if part not in self.known]
-        plain = [part for part in new if _PLAIN.fullmatch(part)]
+        new = [word for word in words if word and word not in self.known]
+        plain = [word for word in new if _PLAIN.fullmatch(word)]
         for at in range(0, len(plain), ENCODED_TOGETHER):
             some = plain[at:at + ENCODED_TOGETHER]
-            text = b" ".join(some).decode("latin-1")
+            text = " ".join(some).lower().encode().decode("latin-1")
             for byte, letter in BYTE_LETTERS.items():
                 text = text.replace(byte, letter)
             ids = np.array(self.bare.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
             if len(ends) == len(some):  # else the vocabulary doesn't tell where words end
                 raw = ids.tobytes()
-                self.known.update((part, raw[a:b]) for part, a, b in zip(some, [0, *ends], ends))
-        self.known.update((part, self._ids(part)) for part in new if part not in self.known)
-        self.known.update((word, b"".join(map(self.known.__getitem__, parts))) for word, parts in cut.items() if word not in self.known)
-
-    def _looked_up(self, texts: list[list[bytes]]) -> list[bytes]:
-        self._learn(set().union(*texts))
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
-
-    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
-        """The ids of each text, in order."""
-        held: list[list[bytes]] = []
-        size = 0
-        for text in texts:
-            lower = text.lower()
-            whole = not self.by_word or any(special in lower for special in self.special)
-            if whole or size + len(text) > TEXT_BYTES:
-                yield from self._looked_up(held)
-                held, size = [], 0
-            if whole:
-                yield self._ids(text)
-            elif len(text) > TEXT_BYTES:
-                yield b"".join(self._looked_up([words])[0] for words in word_lists(text))
-            else:
-                held.append(text.split())
-                size += len(text)
-        yield from self._looked_up(held)
+                self.known.update((word, raw[a:b]) for word, a, b in zip(some, [0, *ends], ends))
+        self.known.update((word, self._ids(word)) for word in new if word not in self.known)
+
+    def _looked_up(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, put together from those of its words."""
+        for cut in _CUTS:
+            texts = pc.replace_substring_regex(texts, cut, r"\1 \2")
+        if not pc.any(pc.match_substring_regex(texts, _UNEVEN)).as_py():
+            texts = pc.ascii_lower(texts)  # fewer distinct words
+        lists = pc.ascii_split_whitespace(texts)  # white space at either end leaves an empty word
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        coded = pa.array([self.known[word] if word else b"" for word in distinct], pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, coded), b"").to_pylist()
 
     def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text of a column; a null text has none."""
-        return self.encode(text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+        """The ids of each text of a column, in order; a null text has none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        if not self.by_word:
+            yield from (self._ids(text.as_py()) for text in texts)
+            return
+        for first, end, data, _ in text_chunks(texts, TEXT_BYTES):
+            some = texts.slice(first, end - first)
+            whole = np.zeros(len(some), bool)
+            for special in self.special:
+                whole |= pc.match_substring(some, special, ignore_case=True).to_numpy(zero_copy_only=False)
+            if len(data) > TEXT_BYTES and not whole[0]:
+                pieces = word_lists(data.tobytes(), TEXT_BYTES)
+                yield b"".join(self._looked_up(pa.array([b" ".join(words).decode()]))[0] for words in pieces)
+                continue
+            coded = self._looked_up(some)
+            for row in np.flatnonzero(whole).tolist():
+                coded[row] = self._ids(some[row].as_py())
+            yield from coded
 
 
 def shared_words(spark: SparkSession, tokenizer_file: str) -> Callable[[], WordIds]:

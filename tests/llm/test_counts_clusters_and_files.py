@@ -141,6 +141,17 @@ def test_repeated_null_ids_and_no_documents(spark, tmp_path):
     assert token_files.with_checksums(token_files.read_token_files(spark, str(tmp_path / "none"))).count() == 0
 
 
+def test_words_are_learned_once_whatever_their_case_and_signs():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = token_files.WordIds(f.read())
+    # Made up for the test; the last two have an accent that only makes one character with the small letter.
+    texts = ["Word word, (WORD) word's", "Été! été? «été»", "word,été;Word", None, "H\u0331 h\u0331", "J\u030cA j\u030ca"]
+    plain = [np.array(words.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(words.encode_column(pa.array(texts[:1]))) == plain[:1]
+    assert set(words.known) == {"word", ",", "(", ")", "'s"}
+    assert list(words.encode_column(pa.array(texts))) == plain
+
+
 def test_workers_keep_the_words_that_earlier_tasks_learned(spark):
     words = token_files.shared_words(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
