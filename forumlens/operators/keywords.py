topic_keywords: move each post's text once, not its words twice

Symptom: topic_keywords shuffled 110 MB for 42 MB of posts and broadcast a table of all topics, which grows with the posts.
Evidence: Counted words were shuffled by topic and word (44 MB), then again by topic for the ranking (49 MB), and topic totals were computed three times.
Fix: Texts go to their topic's partition and are split, counted and totalled there; words of topics with over a thousandth of the posts are counted before they move. The table of topics is no longer joined.
Effect: at 1 GB of input CPU 682 -> 588 s, shuffle 1.56 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 1.05 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 386 -> 109 MB; at 6 GB of input CPU 2858 -> 1946 s, shuffle 13.26 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 6.28 GB, longest task 45 -> 14 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 594 -> 598 s, shuffle 1.56 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 1.05 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 386 -> 109 MB.

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.text import content_words, title_token_array
@@ -97,19 +97,46 @@ def approx_top_words(words: DataFrame, k: int = 200, oversample: int = 4,
     return every.orderBy(F.col("count_est").desc(), F.col("word")).limit(k)
 
 
+def busy_topics(posts: DataFrame, most: int = 1_000) -> list[str]:
+    """The topics with more than one in ``most`` of the posts, so at most ``most`` topics
+    at any data size.  Post counts are estimated: use this only to spread work."""
+    found, total = posts.agg(F.expr(f"approx_top_k(topic, {most}, {10 * most})"), F.count("*")).first()
+    return [r["item"] for r in found if r["count"] * most > total]
+
+
+def topic_words(posts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+    """(topic, word, times) of the contents of ``posts``, all rows of a topic in one partition.
+
+    Texts are smaller than the rows of their words, so the texts are moved to
+    their topic's partition and split there.  Busy topics would overload one
+    task: their words are counted where the posts are read, and the counts moved.
+    A task's counted words take more memory than its texts, hence twice the usual partitions.
+    """
+    parts = 2 * int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = F.col("topic").isin(busy_topics(posts))
+    stop_words = list(stop_words)
+    words = content_words(posts.where(~busy).repartition(parts, "topic"), "content", stop_words, keep=["topic"])
+    counted = content_words(posts.where(busy), "content", stop_words, keep=["topic"]).groupBy("topic", "word").agg(
+        F.count(F.lit(1)).alias("times"))
+    return words.withColumn("times", F.lit(1)).union(counted.repartition(parts, "topic"))
+
+
 def topic_keywords(words: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` words of each topic with the highest tf-idf above 0, from one
-    row per word occurrence (topic, word); ties by word.  Scores that differ by
-    rounding only, as 2 * ln(3) and ln(9) do, are ties.
+    """The ``k`` words of each topic with the highest tf-idf above 0, from rows
+    (topic, word), one per occurrence, or (topic, word, times); ties by word.
+    Scores that differ by rounding only, as 2 * ln(3) and ln(9) do, are ties.
 
-    The occurrences are counted once and checkpointed; all else reads the counts.
+    The occurrences are counted once and checkpointed with their topic's total;
+    all else reads the counts.  If ``words`` has each topic in one partition, as
+    ``topic_words`` returns them, counting moves no rows, and ranking few.
     """
     checkpoint_root(words.sparkSession)
-    counts = words.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("count")).checkpoint()
-    topics = counts.groupBy("topic").agg(F.sum("count").alias("_total"))
+    times = F.col("times") if "times" in words.columns else F.lit(1)
+    counts = words.groupBy("topic", "word").agg(F.sum(times).alias("count"))
+    counts = counts.withColumn("_total", F.sum("count").over(Window.partitionBy("topic"))).checkpoint()
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_topics"))
-    every = topics.count()
-    scored = counts.join(maybe_broadcast(spread.where(F.col("_topics") < every)), "word").join(maybe_broadcast(topics), "topic")
+    every = counts.select("topic").distinct().count()
+    scored = counts.where(F.col("topic").isNotNull()).join(maybe_broadcast(spread.where(F.col("_topics") < every)), "word")
     score = F.col("count") / F.col("_total") * F.log(F.lit(every) / F.col("_topics"))
     ranked = top_k_per_group(scored.withColumn("score", score), ["topic"], [F.round("score", 12).desc(), F.col("word").asc()], k)
     return ranked.select("topic", "rank", "word", "count", "score")

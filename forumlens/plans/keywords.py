@@ -153,4 +153,4 @@ def topic_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     complete posts apart, by term frequency times inverse topic frequency.
     Words that every topic has score 0 and are left out."""
     posts = drop_incomplete(table(spark, tables_dir, "forum_posts")).select("topic", "content")
-    return keywords.topic_keywords(content_words(posts, "content", stop_list(spark, tables_dir), keep=["topic"]))
+    return keywords.topic_keywords(keywords.topic_words(posts, stop_list(spark, tables_dir)))

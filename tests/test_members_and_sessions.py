@@ -1,8 +1,9 @@
 """Members, visits, topic words and stored posts, mostly on small rows made up for these tests."""
 
 import datetime as dt
+import math
 
-from forumlens.operators.keywords import topic_keywords
+from forumlens.operators.keywords import busy_topics, topic_keywords, topic_words
 from forumlens.plans import members, posts, stream_jobs
 from forumlens.streaming import windows
 from pyspark.sql import functions as F
@@ -43,6 +44,33 @@ def test_topic_keywords_leave_out_words_of_every_topic(spark):
     assert sorted((r.topic, r.rank, r.word, r["count"]) for r in got) == [("a", 1, "x", 2), ("b", 1, "w", 1)]
 
 
+def test_topic_keywords_with_null_topics_and_words(spark):
+    words = [(None, "x"), (None, "n"), ("a", "x"), ("a", None), ("a", "y"), ("a", "y"), ("b", "z")]
+    got = topic_keywords(spark.createDataFrame(words, "topic string, word string")).collect()
+    assert sorted((r.topic, r.rank, r.word, r["count"], round(r.score, 9)) for r in got) == [
+        ("a", 1, "y", 2, round(math.log(3) / 2, 9)), ("a", 2, "x", 1, round(math.log(3 / 2) / 4, 9)),
+        ("b", 1, "z", 1, round(math.log(3), 9))]
+
+
+def test_words_of_a_topic_are_counted_without_moving_them(spark):
+    posts = spark.createDataFrame([("busy", "The cat, a cat")] * 500 + [(f"quiet {i}", "dog dog it's") for i in range(1500)],
+                                  "topic string, content string")
+    assert busy_topics(posts) == ["busy"]
+    words = topic_words(posts, ["the", "a"])
+    counts = words.groupBy("topic", "word").agg(F.sum("times").alias("n"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Union")]
+    assert counts.groupBy("word").agg(F.sum("n"), F.count("*")).orderBy("word").collect() == [
+        ("cat", 1000, 1), ("dog", 3000, 1500), ("its", 1500, 1500)]
+    places = words.select("topic", F.spark_partition_id()).distinct()
+    assert places.count() == 1501
+
+
+def test_no_posts_have_no_topic_keywords(spark):
+    posts = spark.createDataFrame([], "topic string, content string")
+    assert topic_keywords(topic_words(posts, ["the"])).isEmpty()
+
+
 def test_stopped_jobs_resume_without_counting_twice(spark, sf0001, tmp_path):
     for job in (stream_jobs.author_sessions, stream_jobs.live_author_leaderboard):
         out = str(tmp_path / job.__name__)
